@@ -16,20 +16,31 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even
     when the table turns out to be large; a large table is returned as is.
+    The outcome is remembered per plan, so a lookup used by several models
+    is counted once.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
 
 
 def distinct_by_key(df: DataFrame, key: str = "id") -> DataFrame:
-    """Keep one row per key, for tables whose repeated keys are exact copies.
+    """Keep one row per key, for tables whose repeated keys are exact copies
+    of a whole row.
 
-    Keys are spread evenly by hash, and duplicates are removed map-side
-    before the shuffle, so no single key can overload one task.
+    Whole rows are deduplicated, which keeps the aggregation hash-based
+    (no sort) and removes copies map-side before the shuffle; rows are
+    spread by the hash of all columns, so no single key can overload a task.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()

@@ -1,7 +1,24 @@
 """DuckDB SQL stating what each query returns, over views named after the
-raw tables.  Each statement lives beside its query's code; this module only
-gathers them by query name."""
+raw tables, and the key columns that identify a result row.  The statements
+live beside their queries' code; this module gathers them by query name."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from storemart.plans.marts_sql import MARTS_SQL
+from storemart.plans.staging_sql import INTERMEDIATE_SQL, STAGING_SQL
+
+ORACLE_SQL: dict[str, str] = {**STAGING_SQL, **INTERMEDIATE_SQL, **MARTS_SQL}
+
+ORACLE_KEYS: dict[str, list[str]] = {
+    "stg_categories": ["category_id"], "stg_suppliers": ["supplier_id"],
+    "stg_products": ["product_id"], "stg_customers": ["customer_id"],
+    "stg_orders": ["order_id"], "stg_order_items": ["order_item_id"],
+    "stg_payments": ["payment_id"], "stg_inventory": ["inventory_id"],
+    "stg_reviews": ["review_id"], "stg_order_events": ["event_id"],
+    "int_customer_orders": ["order_id"], "int_order_items_enriched": ["order_item_id"],
+    "int_product_performance": ["product_id", "product_name", "category_name"],
+    "fct_orders": ["order_id"], "dim_customers": ["customer_id"],
+    "dim_products": ["product_id"], "fct_reviews": ["review_id"],
+    "fct_order_events": ["event_id"], "fct_daily_sales": ["sale_date"],
+    "monthly_revenue": ["month"],
+}
