@@ -4,10 +4,13 @@ live beside their queries' code; this module gathers them by query name."""
 
 from __future__ import annotations
 
+from storemart.plans.analytics_sql import ANALYTICS_KEYS, ANALYTICS_SQL
+from storemart.plans.checks_sql import CHECKS_KEYS, CHECKS_SQL
 from storemart.plans.marts_sql import MARTS_SQL
 from storemart.plans.staging_sql import INTERMEDIATE_SQL, STAGING_SQL
 
-ORACLE_SQL: dict[str, str] = {**STAGING_SQL, **INTERMEDIATE_SQL, **MARTS_SQL}
+ORACLE_SQL: dict[str, str] = {**STAGING_SQL, **INTERMEDIATE_SQL, **MARTS_SQL, **CHECKS_SQL,
+                              **ANALYTICS_SQL}
 
 ORACLE_KEYS: dict[str, list[str]] = {
     "stg_categories": ["category_id"], "stg_suppliers": ["supplier_id"],
@@ -21,4 +24,6 @@ ORACLE_KEYS: dict[str, list[str]] = {
     "dim_products": ["product_id"], "fct_reviews": ["review_id"],
     "fct_order_events": ["event_id"], "fct_daily_sales": ["sale_date"],
     "monthly_revenue": ["month"],
+    **CHECKS_KEYS,
+    **ANALYTICS_KEYS,
 }
