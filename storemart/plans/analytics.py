@@ -350,7 +350,8 @@ def category_cooccurrence(m) -> DataFrame:
                .join(m.fct_orders.select("order_id"), "order_id")
                .groupBy("order_id").agg(F.sort_array(F.collect_set("category_id"))
                                         .alias("basket"))
-               .groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+               .checkpoint(eager=True))
     # the number of orders with a categorised line: one scalar for the driver
     total_orders = baskets.agg(F.sum("n")).first()[0] or 0
     singles = (baskets.select(F.explode("basket").alias("category_id"), "n")

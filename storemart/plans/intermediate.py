@@ -31,15 +31,13 @@ def order_payment_metrics(payments: DataFrame) -> DataFrame:
     """Per order, over staged payments (one row per payment id): the amount
     of successful payments, their number, and the greatest method and status
     text.  One aggregation serves both the reconciliation and the order
-    fact.  The greatest text is taken from the set of distinct values, which
-    keeps the aggregation hash-based; the set is bounded by the few methods
-    and statuses an order uses."""
+    fact.  Greatest means binary string order; NULLs are ignored."""
     ok = F.col("payment_status") == "success"
     return payments.groupBy("order_id").agg(
         money_sum(F.when(ok, F.col("amount"))).alias("amount_paid"),
         F.count_if(ok).alias("successful_payments"),
-        F.array_max(F.collect_set("payment_method")).alias("payment_method"),
-        F.array_max(F.collect_set("payment_status")).alias("payment_status"),
+        F.max("payment_method").alias("payment_method"),
+        F.max("payment_status").alias("payment_status"),
     )
 
 
