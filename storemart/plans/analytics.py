@@ -26,7 +26,8 @@ from storemart.functions.macros import (
     safe_divide,
 )
 from storemart.operators.hierarchy import resolve_ancestry
-from storemart.operators.joins import bounded_broadcast, distinct_by_key
+from storemart.operators.joins import bounded_broadcast
+from storemart.operators.windows import DEFAULT_HOT_ROWS, ordered_previous
 from storemart.plans.intermediate import (
     _reconcile,
     lines_with_status,
@@ -201,16 +202,18 @@ def customer_cohort_retention(m) -> DataFrame:
                     (F.col("active_customers") / F.col("cohort_size")).alias("retention")))
 
 
-def customer_order_gaps(m) -> DataFrame:
+def customer_order_gaps(m, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Each stored order of a known customer with its sequence number and the
-    days since that customer's previous order."""
-    w = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
-    prev = F.lag("order_date").over(w)
-    return (m.fct_orders.where(F.col("customer_id").isNotNull())
-            .select("customer_id", "order_id", "order_date",
-                    F.row_number().over(w).alias("order_number"),
-                    prev.alias("previous_order_date"),
-                    days_between(prev, F.col("order_date")).alias("days_since_previous")))
+    days since that customer's previous order.  A customer with more than
+    ``hot_rows`` orders (a reseller) is split into ordered slices."""
+    known = m.fct_orders.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "order_id", "order_date")
+    ranked = ordered_previous(known, "customer_id", [("order_date", False), ("order_id", False)],
+                              ["order_date"], number="order_number", hot_rows=hot_rows)
+    return ranked.select("customer_id", "order_id", "order_date", "order_number",
+                         "previous_order_date",
+                         days_between("previous_order_date", "order_date")
+                         .alias("days_since_previous"))
 
 
 def customer_country_revenue(m) -> DataFrame:

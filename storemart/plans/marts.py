@@ -30,6 +30,7 @@ from storemart.functions.macros import (
 )
 from storemart.operators.calendar import dim_dates
 from storemart.operators.joins import bounded_broadcast
+from storemart.operators.windows import DEFAULT_HOT_ROWS, ordered_previous
 from storemart.plans.intermediate import (
     _reconcile,
     order_payment_metrics,
@@ -270,21 +271,24 @@ def order_context(orders: DataFrame, customers: DataFrame, order_items: DataFram
 
 
 def fct_order_events(events: DataFrame, orders: DataFrame, customers: DataFrame,
-                     order_items: DataFrame) -> DataFrame:
+                     order_items: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Order-event fact: each event with its order context, sequence number,
     outcome flags and the time since the order's previous event.
 
     Within an order, events are ordered by time (NULL times last) and then by
     event id, so ties resolve the same way on every run.  The join and the
     window share the ``order_id`` partitioning, so the window needs no
-    shuffle of its own.
+    shuffle of its own; an order id holding more than ``hot_rows`` events
+    (events of unknown orders share the NULL id) is split into ordered
+    slices instead of landing in one task.
     """
     ctx = order_context(orders, customers, order_items)
-    w = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("event_timestamp"),
-                                              F.asc("event_id"))
-    prev_ts = F.lag("event_timestamp").over(w)
+    with_prev = ordered_previous(events.join(ctx, "order_id", "left"), "order_id",
+                                 [("event_timestamp", True), ("event_id", False)],
+                                 ["event_type", "event_timestamp"], hot_rows=hot_rows)
+    prev_ts = F.col("previous_event_timestamp")
     unknown_total = F.lit(0).cast("decimal(18,2)")
-    return (events.join(ctx, "order_id", "left")
+    return (with_prev
             .select(
                 "event_id", "order_id", "event_type", "event_timestamp", "event_data",
                 "customer_id", "customer_name", "customer_email", "current_order_status",
@@ -293,8 +297,7 @@ def fct_order_events(events: DataFrame, orders: DataFrame, customers: DataFrame,
                 event_sequence("event_type").alias("event_sequence"),
                 is_terminal_negative("event_type").alias("is_terminal_negative"),
                 is_successful_completion("event_type").alias("is_successful_completion"),
-                F.lag("event_type").over(w).alias("previous_event_type"),
-                prev_ts.alias("previous_event_timestamp"),
+                "previous_event_type", "previous_event_timestamp",
                 hours_between(prev_ts, F.col("event_timestamp"))
                 .alias("hours_since_previous_event"),
             ))
