@@ -6,11 +6,13 @@ from __future__ import annotations
 
 from storemart.plans.analytics_sql import ANALYTICS_KEYS, ANALYTICS_SQL
 from storemart.plans.checks_sql import CHECKS_KEYS, CHECKS_SQL
+from storemart.plans.forecast_sql import PRODUCT_DEMAND_FORECAST_SQL
 from storemart.plans.marts_sql import MARTS_SQL
 from storemart.plans.staging_sql import INTERMEDIATE_SQL, STAGING_SQL
 
 ORACLE_SQL: dict[str, str] = {**STAGING_SQL, **INTERMEDIATE_SQL, **MARTS_SQL, **CHECKS_SQL,
-                              **ANALYTICS_SQL}
+                              **ANALYTICS_SQL,
+                              "product_demand_forecast": PRODUCT_DEMAND_FORECAST_SQL}
 
 ORACLE_KEYS: dict[str, list[str]] = {
     "stg_categories": ["category_id"], "stg_suppliers": ["supplier_id"],
@@ -26,4 +28,5 @@ ORACLE_KEYS: dict[str, list[str]] = {
     "monthly_revenue": ["month"],
     **CHECKS_KEYS,
     **ANALYTICS_KEYS,
+    "product_demand_forecast": ["product_id", "forecast_date"],
 }

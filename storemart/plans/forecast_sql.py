@@ -1,0 +1,32 @@
+"""The daily unit forecast stated in DuckDB SQL (as of 2025-01-01, 28 days
+ahead, 56-day recent rate, 364-day weekday factors shrunk by 2)."""
+
+from __future__ import annotations
+
+from storemart.plans.analytics_sql import COMPLETED_LINES_CTE
+from storemart.plans.marts_sql import FCT_ORDERS_CTE
+from storemart.plans.staging_sql import with_models
+
+PRODUCT_DEMAND_FORECAST_SQL = with_models("""
+WITH daily AS (
+    SELECT product_id, order_date AS day, sum(quantity) AS units FROM completed_lines
+    WHERE product_id IS NOT NULL AND order_date < DATE '2025-01-01'
+      AND order_date >= DATE '2024-01-03' GROUP BY 1, 2),
+rates AS (
+    SELECT product_id,
+           coalesce(sum(units) FILTER (WHERE day >= DATE '2024-11-06'), 0) / 56.0
+               AS recent_daily_units,
+           sum(units) / 7.0 AS mean_weekday_units
+    FROM daily GROUP BY 1),
+wd AS (SELECT product_id, dayofweek(day) AS weekday, sum(units) AS weekday_units
+       FROM daily GROUP BY 1, 2),
+days AS (SELECT r.*, CAST(t.d AS DATE) AS forecast_date
+         FROM rates r CROSS JOIN range(DATE '2025-01-01', DATE '2025-01-29', INTERVAL 1 DAY) t(d))
+SELECT d.product_id, d.forecast_date, d.recent_daily_units,
+       coalesce((w.weekday_units + 2.0) / (d.mean_weekday_units + 2.0),
+                2.0 / (d.mean_weekday_units + 2.0)) AS weekday_factor,
+       d.recent_daily_units * coalesce((w.weekday_units + 2.0) / (d.mean_weekday_units + 2.0),
+                                       2.0 / (d.mean_weekday_units + 2.0)) AS forecast_units
+FROM days d LEFT JOIN wd w
+  ON d.product_id = w.product_id AND dayofweek(d.forecast_date) = w.weekday""",
+                                          [FCT_ORDERS_CTE, COMPLETED_LINES_CTE])

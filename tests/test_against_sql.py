@@ -44,3 +44,21 @@ def test_split_hot_keys_give_the_same_windows(spark, duck_regular):
     gaps = analytics.customer_order_gaps(m, hot_rows=20)
     compare(gaps, duck_regular, ORACLE_SQL["customer_order_gaps"],
             ORACLE_KEYS["customer_order_gaps"])
+
+
+def test_suite_reports_all_declared_tests(spark, duck_regular):
+    rows = jobs.dq_suite(spark, folder("sf0.01")).collect()
+    assert len(rows) == 103
+    got = {(r.table, r.column, r.test): (r.failures, r.status) for r in rows}
+    assert len(got) == 103
+    repeated_ids = duck_regular.execute(
+        "SELECT count(*) FROM (SELECT id FROM payments GROUP BY id HAVING count(*) > 1)"
+    ).fetchall()[0][0]
+    assert got[("payments", "id", "unique")] == (repeated_ids, "fail" if repeated_ids else "pass")
+    assert got[("stg_payments", "payment_id", "unique")] == (0, "pass")
+    assert got[("dim_dates", "date_key", "unique")] == (0, "pass")
+    unpaid = duck_regular.execute(
+        "SELECT count(*) FROM shop_orders o WHERE status = 'completed' AND NOT EXISTS "
+        "(SELECT 1 FROM payments p WHERE p.order_id = o.id AND p.status = 'success')"
+    ).fetchall()[0][0]
+    assert got[("stg_orders", "order_id", "completed_orders_have_payment")][0] == unpaid
