@@ -37,13 +37,19 @@ def _window_order(order: list[tuple[str, bool]]) -> list[Column]:
 def ordered_previous(df: DataFrame, key: str, order: list[tuple[str, bool]],
                      values: list[str], prefix: str = "previous_",
                      number: str | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
-                     slices: int | None = None) -> DataFrame:
+                     slices: int | None = None, materialize: bool = False) -> DataFrame:
     """Add ``prefix + v`` (the value of ``v`` on the previous row of the same
     key) for each of ``values`` and, if ``number`` is given, the 1-based row
     number within the key.  Rows are ordered by ``order``; the order must be
     total within a key (end it with a unique column).  NULL keys form one
     group, like SQL window partitions.
+
+    Finding hot keys reads the input once more; with ``materialize`` the
+    input is checkpointed first, so an expensive upstream plan is evaluated
+    once and both passes read the stored rows.
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     out_prev = [F.lag(v).over(Window.partitionBy(key).orderBy(*_window_order(order)))
                 .alias(prefix + v) for v in values]
     out_num = ([F.row_number().over(Window.partitionBy(key).orderBy(*_window_order(order)))

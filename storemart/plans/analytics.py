@@ -209,7 +209,8 @@ def customer_order_gaps(m, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     known = m.fct_orders.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "order_id", "order_date")
     ranked = ordered_previous(known, "customer_id", [("order_date", False), ("order_id", False)],
-                              ["order_date"], number="order_number", hot_rows=hot_rows)
+                              ["order_date"], number="order_number", hot_rows=hot_rows,
+                              materialize=True)
     return ranked.select("customer_id", "order_id", "order_date", "order_number",
                          "previous_order_date",
                          days_between("previous_order_date", "order_date")

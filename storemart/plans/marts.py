@@ -276,19 +276,19 @@ def fct_order_events(events: DataFrame, orders: DataFrame, customers: DataFrame,
     outcome flags and the time since the order's previous event.
 
     Within an order, events are ordered by time (NULL times last) and then by
-    event id, so ties resolve the same way on every run.  The join and the
-    window share the ``order_id`` partitioning, so the window needs no
-    shuffle of its own; an order id holding more than ``hot_rows`` events
+    event id, so ties resolve the same way on every run.  The window runs on
+    the events alone and the order context joins afterwards on the same
+    ``order_id`` partitioning; an order id holding more than ``hot_rows`` events
     (events of unknown orders share the NULL id) is split into ordered
     slices instead of landing in one task.
     """
     ctx = order_context(orders, customers, order_items)
-    with_prev = ordered_previous(events.join(ctx, "order_id", "left"), "order_id",
+    with_prev = ordered_previous(events, "order_id",
                                  [("event_timestamp", True), ("event_id", False)],
                                  ["event_type", "event_timestamp"], hot_rows=hot_rows)
     prev_ts = F.col("previous_event_timestamp")
     unknown_total = F.lit(0).cast("decimal(18,2)")
-    return (with_prev
+    return (with_prev.join(ctx, "order_id", "left")
             .select(
                 "event_id", "order_id", "event_type", "event_timestamp", "event_data",
                 "customer_id", "customer_name", "customer_email", "current_order_status",
