@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import compare, duck_for, folder
+from shop_testing import compare, duck_for, folder
 from storemart import jobs
 from storemart.oracles import ORACLE_KEYS, ORACLE_SQL
 

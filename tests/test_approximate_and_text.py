@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from shop_testing import folder
 from storemart import jobs
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import compare, duck_for
+from shop_testing import compare, duck_for
 from storemart import jobs
 from storemart.oracles import ORACLE_KEYS, ORACLE_SQL
 from storemart.sources.schemas import RAW_SCHEMAS, SEED_SCHEMAS
