@@ -25,6 +25,7 @@ from storemart.functions.macros import (
     money,
     money_sum,
     month_start,
+    ntz_literal,
     safe_divide,
     seconds_between,
 )
@@ -33,6 +34,6 @@ __all__ = [
     "EVENT_SEQUENCE", "LIFECYCLE_EVENT_TYPES", "cents_to_dollars", "customer_segment",
     "days_between", "event_sequence", "hours_between", "is_successful_completion",
     "is_terminal_negative", "is_weekend", "mean", "minutes_between", "money", "money_sum",
-    "month_start", "nps_category", "price_type", "rating_tier", "review_depth",
+    "month_start", "nps_category", "ntz_literal", "price_type", "rating_tier", "review_depth",
     "revenue_tier", "safe_divide", "seconds_between", "sentiment", "stock_status",
 ]

@@ -90,6 +90,17 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(_col(c)).cast(AMOUNT)
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp-without-zone literal from a Python datetime (or None).
+
+    Built from its text, so the value never passes through the session or
+    process time zone.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_start(d: Column | str) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(F.to_date(_col(d)), "month")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.functions.classifiers import LIFECYCLE_EVENT_TYPES
-from storemart.functions.macros import hours_between
+from storemart.functions.macros import hours_between, ntz_literal
 from storemart.operators.joins import distinct_by_key
 from storemart.operators.quality import (
     accepted_range_violations,
@@ -199,7 +199,7 @@ def dq_freshness(raw: RawTables, as_of: dt.datetime | str = "2025-01-01 00:00:00
         frames.append(raw(table).agg(F.max(field).alias("latest_loaded_at")).select(
             F.lit(table).alias("table_name"), F.lit(field).alias("loaded_at_field"),
             "latest_loaded_at",
-            hours_between(F.col("latest_loaded_at"), F.lit(stamp).cast("timestamp_ntz"))
+            hours_between(F.col("latest_loaded_at"), ntz_literal(stamp))
             .alias("age_hours")))
     age = F.col("age_hours")
     return _union(frames).withColumn(

@@ -159,3 +159,22 @@ def test_latest_state_stream_matches_batch_whatever_the_batches(spark):
              streams.latest_event_per_order(_events(spark, rows)).collect()}
     assert {k: tuple(v) for k, v in got.items()} == batch
     assert os.path.isdir(state)
+
+
+def test_incremental_load_ignores_session_time_zone(spark):
+    """The mark read from the target must filter the next batch at the same
+    wall-clock instant whatever zone the session runs in."""
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        o, c, i = _context(spark)
+        first = _events(spark, [e for e in EVENTS if e[0] <= 5])
+        second = _events(spark, [e for e in EVENTS if e[0] > 5])
+        target = new_work_dir(spark, "events")
+        loads.load_order_events(spark, first, o, c, i, target)
+        loads.load_order_events(spark, second, o, c, i, target)
+        stored = {r[0] for r in _rows(loads.stored_order_events(spark, target))}
+        skipped = loads.skipped_events(second, loads.event_mark(first)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert stored == {1, 2, 3, 4, 5, 6, 7, 9}
+    assert [(r.event_id, r.mark, r.lateness_hours) for r in skipped] == [(8, _h(1), 0.8)]
