@@ -25,19 +25,38 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for a cluster reading large inputs: start from many shuffle
+# partitions and let adaptive execution coalesce them towards 256 MB each,
+# read files in 256 MB splits, and broadcast sides up to 64 MB (adaptive
+# execution re-checks the real size before it broadcasts).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "storemart",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  cluster: bool | None = None) -> SparkSession:
     """Create (or reuse) a session with the storemart defaults.
 
-    ``master`` is left to the cluster manager when None.  The web UI is off:
-    batch jobs have no use for it.
+    ``master`` is left to the cluster manager when None.  The cluster sizing
+    applies unless the master is local (override with ``cluster``).  The web
+    UI is off: batch jobs have no use for it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
-    for key, value in DEFAULT_CONF.items():
+    builder = (builder.config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
+    on_cluster = cluster if cluster is not None else not (master or "").startswith("local")
+    settings = dict(DEFAULT_CONF, **(CLUSTER_CONF if on_cluster else {}))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
