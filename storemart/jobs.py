@@ -173,9 +173,13 @@ def dq_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """All declared data tests over the raw tables, staging models and marts."""
+    """All declared data tests over the raw tables, staging models and marts.
+    The order fact, which five marts and their tests read, is built once."""
     from storemart.plans import checks
+    from storemart.session import shared_dir
+    shared_dir(spark)
     m = models(spark, folder)
+    m.materialize("fct_orders")
     return checks.run_suite(checks.suite_tables(m.raw, m))
 
 

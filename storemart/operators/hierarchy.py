@@ -4,7 +4,7 @@ Pointer doubling: every node keeps the highest ancestor reached so far and
 the path down from it.  Each round joins a node to the state of that
 ancestor, so the distance covered at least doubles and a chain of depth d
 resolves in about log2(d) rounds of one shuffle join each, independent of
-how many nodes there are.  Every round is checkpointed to the shared folder,
+how many nodes there are.  Every round is stored in the shared folder,
 which keeps the plan short and lets a lost executor recompute only one
 round.
 
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storemart.session import stash
+
 OPEN, ROOT, BROKEN, CYCLE = "open", "root", "broken", "cycle"
 
 
@@ -43,8 +45,8 @@ def resolve_ancestry(nodes: DataFrame, node: str = "id", parent: str = "parent_i
                  F.col("parent_id").alias("next_id"),
                  F.when(F.col("parent_id").isNull(), F.lit(ROOT))
                   .when(F.col("next_known").isNull(), F.lit(BROKEN))
-                  .otherwise(F.lit(OPEN)).alias("status"))
-             .checkpoint(eager=True))
+                  .otherwise(F.lit(OPEN)).alias("status")))
+    state = stash(state, "ancestry")
 
     while True:
         open_rows = state.where(F.col("status") == OPEN).limit(1).count()
@@ -68,7 +70,8 @@ def resolve_ancestry(nodes: DataFrame, node: str = "id", parent: str = "parent_i
             F.when(moving & (new_depth > F.lit(total)), F.lit(CYCLE))
              .when(moving, F.col("u_status"))
              .otherwise(F.col("status")).alias("status"),
-        ).checkpoint(eager=True)
+        )
+        state = stash(state, "ancestry")
 
     cyclic = F.col("status") == CYCLE
     return state.select(

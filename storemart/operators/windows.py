@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storemart.session import stash
+
 DEFAULT_HOT_ROWS = 2_000_000
 
 
@@ -45,11 +47,11 @@ def ordered_previous(df: DataFrame, key: str, order: list[tuple[str, bool]],
     group, like SQL window partitions.
 
     Finding hot keys reads the input once more; with ``materialize`` the
-    input is checkpointed first, so an expensive upstream plan is evaluated
+    input is stored first, so an expensive upstream plan is evaluated
     once and both passes read the stored rows.
     """
     if materialize:
-        df = df.checkpoint(eager=True)
+        df = stash(df, "window-input")
     out_prev = [F.lag(v).over(Window.partitionBy(key).orderBy(*_window_order(order)))
                 .alias(prefix + v) for v in values]
     out_num = ([F.row_number().over(Window.partitionBy(key).orderBy(*_window_order(order)))
@@ -70,11 +72,10 @@ def ordered_previous(df: DataFrame, key: str, order: list[tuple[str, bool]],
     spark = df.sparkSession
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     n = slices or (int(configured) if configured.isdigit() else 200)
-    # checkpointed so the slices used below and their boundaries agree
-    hot = (df.where(is_hot)
-           .repartitionByRange(n, F.col(key), *_window_order(order))
-           .withColumn("_slice", F.spark_partition_id())
-           .checkpoint(eager=True))
+    # stored so the slices used below and their boundaries agree
+    hot = stash(df.where(is_hot)
+                .repartitionByRange(n, F.col(key), *_window_order(order))
+                .withColumn("_slice", F.spark_partition_id()), "hot-slices")
     local = Window.partitionBy(key, "_slice").orderBy(*_window_order(order))
     sliced = hot.select("*", *[F.lag(v).over(local).alias(prefix + v) for v in values],
                         F.row_number().over(local).alias("_rn"))

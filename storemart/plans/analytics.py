@@ -35,9 +35,14 @@ from storemart.plans.intermediate import (
     order_payment_metrics,
 )
 from storemart.plans.marts import first_purchases
+from storemart.session import stash
 
-ZERO_MONEY = F.lit(0).cast("decimal(18,2)")
-ZERO_LONG = F.lit(0).cast("bigint")
+def _zero_money():
+    return F.lit(0).cast("decimal(18,2)")
+
+
+def _zero_long():
+    return F.lit(0).cast("bigint")
 
 
 def _as_date(value) -> dt.date:
@@ -97,18 +102,18 @@ def supplier_scorecard(m) -> DataFrame:
     rated = (m.stg_reviews.join(product_supplier, "product_id")
              .groupBy("p_sup").agg(F.count(F.lit(1)).alias("r_count"),
                                    mean("rating").alias("avg_rating")))
-    units = F.coalesce("s_units", ZERO_LONG)
+    units = F.coalesce("s_units", _zero_long())
     return (m.stg_suppliers
             .join(catalogue, F.col("supplier_id") == F.col("p_sup"), "left").drop("p_sup")
             .join(sales, F.col("supplier_id") == F.col("p_sup"), "left").drop("p_sup")
             .join(rated, F.col("supplier_id") == F.col("p_sup"), "left")
             .select("supplier_id", "supplier_name",
-                    F.coalesce("products", ZERO_LONG).alias("products"),
+                    F.coalesce("products", _zero_long()).alias("products"),
                     units.alias("units_sold"),
-                    F.coalesce("s_revenue", ZERO_MONEY).alias("revenue"),
-                    F.coalesce("s_margin", ZERO_MONEY).alias("margin"),
-                    safe_divide(F.coalesce("s_returned", ZERO_LONG), units).alias("return_rate"),
-                    F.coalesce("r_count", ZERO_LONG).alias("review_count"),
+                    F.coalesce("s_revenue", _zero_money()).alias("revenue"),
+                    F.coalesce("s_margin", _zero_money()).alias("margin"),
+                    safe_divide(F.coalesce("s_returned", _zero_long()), units).alias("return_rate"),
+                    F.coalesce("r_count", _zero_long()).alias("review_count"),
                     "avg_rating"))
 
 
@@ -119,9 +124,9 @@ def warehouse_stock_summary(m) -> DataFrame:
     return inv.groupBy("warehouse_location").agg(
         F.count(F.lit(1)).alias("stock_rows"),
         F.count_distinct("product_id").alias("products"),
-        F.coalesce(F.sum("quantity_on_hand"), ZERO_LONG).cast("bigint").alias("on_hand"),
-        F.coalesce(F.sum("quantity_reserved"), ZERO_LONG).cast("bigint").alias("reserved"),
-        F.coalesce(F.sum(F.when(both, F.col("quantity_available"))), ZERO_LONG)
+        F.coalesce(F.sum("quantity_on_hand"), _zero_long()).cast("bigint").alias("on_hand"),
+        F.coalesce(F.sum("quantity_reserved"), _zero_long()).cast("bigint").alias("reserved"),
+        F.coalesce(F.sum(F.when(both, F.col("quantity_available"))), _zero_long())
         .cast("bigint").alias("available"),
         F.count_if(F.col("is_below_reorder_point")).alias("reorder_rows"),
         F.count_if(F.col("quantity_available") < 0).alias("negative_rows"))
@@ -147,13 +152,13 @@ def stock_cover_days(m, as_of: dt.date | str = "2025-01-01", window_days: int =
     day = _as_date(as_of)
     stock = (m.stg_inventory.where(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(
-                 F.coalesce(F.sum("quantity_available"), ZERO_LONG).cast("bigint")
+                 F.coalesce(F.sum("quantity_available"), _zero_long()).cast("bigint")
                  .alias("available")))
     recent = (m.completed_order_lines
               .where((F.col("order_date") >= F.lit(day - dt.timedelta(days=window_days)))
                      & (F.col("order_date") <= F.lit(day - dt.timedelta(days=1))))
               .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("u")))
-    units = F.coalesce("u", ZERO_LONG)
+    units = F.coalesce("u", _zero_long())
     return (stock.join(recent, "product_id", "left")
             .select("product_id", "available", units.alias("units_30d"),
                     F.when(units > 0, F.col("available").cast("double")
@@ -175,7 +180,7 @@ def unsold_products_with_stock(m) -> DataFrame:
             .join(reviews, "product_id", "left")
             .select("product_id", "product_name",
                     F.col("created_at").alias("product_created_at"), "stock_rows", "on_hand",
-                    F.coalesce("n_reviews", ZERO_LONG).alias("review_count")))
+                    F.coalesce("n_reviews", _zero_long()).alias("review_count")))
 
 
 # Customers -------------------------------------------------------------------
@@ -324,11 +329,11 @@ def returns_by_category_month(m) -> DataFrame:
     order month, over lines of existing orders."""
     returned = F.col("order_status") == "returned"
     units = F.sum("quantity").cast("bigint")
-    back = F.coalesce(F.sum(F.when(returned, F.col("quantity")).otherwise(0)), ZERO_LONG)
+    back = F.coalesce(F.sum(F.when(returned, F.col("quantity")).otherwise(0)), _zero_long())
     return (lines_with_status(m.int_order_items_enriched, m.stg_orders)
             .groupBy("category_id", month_start("order_date").alias("month"))
             .agg(units.alias("units"), back.cast("bigint").alias("returned_units"),
-                 F.coalesce(money_sum(F.when(returned, F.col("line_total"))), ZERO_MONEY)
+                 F.coalesce(money_sum(F.when(returned, F.col("line_total"))), _zero_money())
                  .alias("returned_revenue"))
             .select("category_id", "month", "units", "returned_units",
                     safe_divide("returned_units", F.nullif(F.col("units"), F.lit(0)))
@@ -354,8 +359,8 @@ def category_cooccurrence(m) -> DataFrame:
                .join(m.fct_orders.select("order_id"), "order_id")
                .groupBy("order_id").agg(F.sort_array(F.collect_set("category_id"))
                                         .alias("basket"))
-               .groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
-               .checkpoint(eager=True))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+    baskets = stash(baskets, "baskets")
     # the number of orders with a categorised line: one scalar for the driver
     total_orders = baskets.agg(F.sum("n")).first()[0] or 0
     singles = (baskets.select(F.explode("basket").alias("category_id"), "n")
@@ -423,7 +428,7 @@ def payment_reconciliation(m) -> DataFrame:
     return (rec.where(got != total)
             .select("order_id", "order_status", "order_total", "amount_paid",
                     "amount_outstanding",
-                    F.coalesce("successful_payments", ZERO_LONG).alias("successful_payments"),
+                    F.coalesce("successful_payments", _zero_long()).alias("successful_payments"),
                     F.when((got == 0) & (total > 0), "unpaid")
                     .when((got > 0) & (got < total), "partial")
                     .when(got > total, "overpaid").alias("reconciliation")))
@@ -439,7 +444,7 @@ def payment_method_monthly_mix(m) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.count_if(ok).alias("successful"),
                  failed.alias("failed"),
-                 F.coalesce(money_sum(F.when(ok, F.col("amount"))), ZERO_MONEY)
+                 F.coalesce(money_sum(F.when(ok, F.col("amount"))), _zero_money())
                  .alias("success_amount"))
             .withColumn("failure_rate", F.col("failed") / F.col("attempts")))
 

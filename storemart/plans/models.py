@@ -18,6 +18,7 @@ from storemart.plans import intermediate as inter
 from storemart.plans import marts
 from storemart.plans import staging as stg
 from storemart.sources.raw import RawTables
+from storemart.session import stash
 from storemart.sources.seeds import order_statuses, payment_methods
 
 
@@ -148,6 +149,13 @@ class ShopModels:
     def monthly_revenue(self) -> DataFrame:
         return marts.monthly_revenue(self.fct_orders)
 
+    def materialize(self, *names: str) -> None:
+        """Store the named models in the shared folder, so every model
+        built on them afterwards reads the stored rows instead of recomputing
+        their plans."""
+        for name in names:
+            self.__dict__[name] = stash(getattr(self, name), name)
+
     # helpers shared by analytics
     @cached_property
     def completed_order_lines(self) -> DataFrame:

@@ -101,3 +101,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stash(df, purpose: str = "stash"):
+    """Write ``df`` as Parquet to a fresh folder under the shared folder and
+    return the stored rows.
+
+    This cuts the lineage like a checkpoint, but keeps the columnar format:
+    later reads are vectorised, prune columns and push filters down.  A lost
+    executor recomputes nothing upstream of the stored table.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
