@@ -39,7 +39,8 @@ def _window_order(order: list[tuple[str, bool]]) -> list[Column]:
 def ordered_previous(df: DataFrame, key: str, order: list[tuple[str, bool]],
                      values: list[str], prefix: str = "previous_",
                      number: str | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
-                     slices: int | None = None, materialize: bool = False) -> DataFrame:
+                     slices: int | None = None, materialize: bool = False,
+                     key_source: DataFrame | None = None) -> DataFrame:
     """Add ``prefix + v`` (the value of ``v`` on the previous row of the same
     key) for each of ``values`` and, if ``number`` is given, the 1-based row
     number within the key.  Rows are ordered by ``order``; the order must be
@@ -48,7 +49,10 @@ def ordered_previous(df: DataFrame, key: str, order: list[tuple[str, bool]],
 
     Finding hot keys reads the input once more; with ``materialize`` the
     input is stored first, so an expensive upstream plan is evaluated
-    once and both passes read the stored rows.
+    once and both passes read the stored rows.  ``key_source`` is a cheaper
+    DataFrame holding the same key (for example the raw column before
+    deduplication) to count instead; over-counting only slices a key that
+    did not need it, which never changes the result.
     """
     if materialize:
         df = stash(df, "window-input")
@@ -56,7 +60,8 @@ def ordered_previous(df: DataFrame, key: str, order: list[tuple[str, bool]],
                 .alias(prefix + v) for v in values]
     out_num = ([F.row_number().over(Window.partitionBy(key).orderBy(*_window_order(order)))
                 .alias(number)] if number else [])
-    hot_keys = [r[0] for r in df.groupBy(key).count().where(F.col("count") > hot_rows)
+    counted = key_source if key_source is not None else df
+    hot_keys = [r[0] for r in counted.groupBy(key).count().where(F.col("count") > hot_rows)
                 .select(key).collect()]
     if not hot_keys:
         return df.select("*", *out_prev, *out_num)

@@ -271,7 +271,8 @@ def order_context(orders: DataFrame, customers: DataFrame, order_items: DataFram
 
 
 def fct_order_events(events: DataFrame, orders: DataFrame, customers: DataFrame,
-                     order_items: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                     order_items: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
+                     order_ids: DataFrame | None = None) -> DataFrame:
     """Order-event fact: each event with its order context, sequence number,
     outcome flags and the time since the order's previous event.
 
@@ -280,12 +281,15 @@ def fct_order_events(events: DataFrame, orders: DataFrame, customers: DataFrame,
     the events alone and the order context joins afterwards on the same
     ``order_id`` partitioning; an order id holding more than ``hot_rows`` events
     (events of unknown orders share the NULL id) is split into ordered
-    slices instead of landing in one task.
+    slices instead of landing in one task.  ``order_ids`` optionally gives
+    a cheap column to count events per order on, such as the raw event
+    table's ``order_id``.
     """
     ctx = order_context(orders, customers, order_items)
     with_prev = ordered_previous(events, "order_id",
                                  [("event_timestamp", True), ("event_id", False)],
-                                 ["event_type", "event_timestamp"], hot_rows=hot_rows)
+                                 ["event_type", "event_timestamp"], hot_rows=hot_rows,
+                                 key_source=order_ids)
     prev_ts = F.col("previous_event_timestamp")
     unknown_total = F.lit(0).cast("decimal(18,2)")
     return (with_prev.join(ctx, "order_id", "left")

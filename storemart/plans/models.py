@@ -138,7 +138,8 @@ class ShopModels:
     @cached_property
     def fct_order_events(self) -> DataFrame:
         return marts.fct_order_events(self.stg_order_events, self.stg_orders,
-                                      self.stg_customers, self.stg_order_items)
+                                      self.stg_customers, self.stg_order_items,
+                                      order_ids=self.raw.order_events.select("order_id"))
 
     @cached_property
     def fct_daily_sales(self) -> DataFrame:
