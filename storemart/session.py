@@ -36,6 +36,10 @@ CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # streaming state (seen event ids, per-order latest events) kept on local
+    # disk in RocksDB instead of executor memory
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

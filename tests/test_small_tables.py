@@ -183,3 +183,28 @@ def test_small_shop_spot_values(spark, small_shop):
     assert ancestry[5].root_category_id is None and ancestry[6].broken
     daily = jobs.fct_daily_sales(spark, small_shop).collect()
     assert len(daily) == 365 and daily[-1].sale_date == dt.date(2024, 12, 30)
+
+
+def test_ingest_fails_on_a_type_mismatch(spark, small_shop):
+    import os
+    import shutil
+
+    from storemart.session import new_work_dir
+    from storemart.sources.ingest import ingest_raw_tables
+    from storemart.sources.raw import SchemaMismatch
+
+    broken = new_work_dir(spark, "broken-extract")
+    shutil.copytree(small_shop, broken)
+    # quantity stored as text: the declared int must not be coerced
+    os.remove(f"{broken}/order_items.parquet")
+    pq.write_table(pa.table({"id": pa.array([1], pa.int64()), "order_id": pa.array([1], pa.int64()),
+                             "product_id": pa.array([1], pa.int64()),
+                             "quantity": pa.array(["two"], pa.string()),
+                             "unit_price": pa.array([D("1.00")], pa.decimal128(10, 2))}),
+                   f"{broken}/order_items.parquet")
+    with pytest.raises(SchemaMismatch):
+        ingest_raw_tables(spark, broken, new_work_dir(spark, "raw"))
+    report = {r.table_name: r for r in
+              ingest_raw_tables(spark, small_shop, new_work_dir(spark, "raw")).collect()}
+    assert report["payments"].rows_read == report["payments"].rows_written == 11
+    assert report["payments"].distinct_ids == 10
