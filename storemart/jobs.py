@@ -7,11 +7,21 @@ Jobs that store tables write them under the session's shared folder
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storemart.operators.calendar import dim_dates as calendar
+from storemart.plans import analytics, checks
+from storemart.plans.forecast import forecast_daily_units
 from storemart.plans.models import ShopModels
+from storemart.plans.refresh import refresh_marts as run_refresh
+from storemart.plans.sentiment import score_reviews
+from storemart.session import new_work_dir
+from storemart.sources.ingest import ingest_raw_tables as run_ingest
 from storemart.sources.raw import RawTables
-from storemart.sources.sinks import publish_view
+from storemart.sources.sinks import publish_view, read_table, write_table
 
 
 def models(spark: SparkSession, folder: str, **params) -> ShopModels:
@@ -88,10 +98,6 @@ def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension covering the months of the stored orders: from the
     first day of the earliest order month up to, not including, the first
     day after the latest order month."""
-    from pyspark.sql import functions as F
-
-    from storemart.operators.calendar import dim_dates as calendar
-
     span = (models(spark, folder).stg_orders
             .agg(F.trunc(F.min("order_date"), "month").alias("lo"),
                  F.date_add(F.last_day(F.max("order_date")), 1).alias("hi")).first())
@@ -103,11 +109,6 @@ def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
 # Lookups ----------------------------------------------------------------------
 
 def _stored_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    import os
-
-    from storemart.session import new_work_dir
-    from storemart.sources.sinks import read_table, write_table
-
     path = os.path.join(new_work_dir(spark, "lookups"), name)
     write_table(getattr(models(spark, folder), name), path)
     return publish_view(read_table(spark, path), name)
@@ -126,58 +127,46 @@ def seed_order_statuses(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality -------------------------------------------------------------------
 
 def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
-    from storemart.plans import checks
     return checks.dq_unique(RawTables(spark, folder))
 
 
 def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    from storemart.plans import checks
     return checks.dq_not_null(RawTables(spark, folder))
 
 
 def dq_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    from storemart.plans import checks
     return checks.dq_accepted_values(RawTables(spark, folder))
 
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    from storemart.plans import checks
     return checks.dq_relationships(RawTables(spark, folder))
 
 
 def dq_accepted_range(spark: SparkSession, folder: str) -> DataFrame:
-    from storemart.plans import checks
     return checks.dq_accepted_range(RawTables(spark, folder))
 
 
 def dq_completed_without_payment(spark: SparkSession, folder: str) -> DataFrame:
-    from storemart.plans import checks
     m = models(spark, folder)
     return checks.completed_without_payment(m.stg_orders, m.stg_payments)
 
 
 def dq_negative_totals(spark: SparkSession, folder: str,
                        min_order_amount: float = 10) -> DataFrame:
-    from storemart.plans import checks
     return checks.negative_totals_report(spark, models(spark, folder), min_order_amount)
 
 
 def dq_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    from storemart.plans import checks
     return checks.dq_freshness(RawTables(spark, folder))
 
 
 def dq_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    from storemart.plans import checks
     return checks.dq_constraints(RawTables(spark, folder))
 
 
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All declared data tests over the raw tables, staging models and marts.
     The order fact, which five marts and their tests read, is built once."""
-    from storemart.plans import checks
-    from storemart.session import shared_dir
-    shared_dir(spark)
     m = models(spark, folder)
     m.materialize("fct_orders")
     return checks.run_suite(checks.suite_tables(m.raw, m))
@@ -187,21 +176,16 @@ def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly full build into a fresh warehouse folder; rows stored per mart."""
-    from storemart.plans.refresh import refresh_marts as run
-    from storemart.session import new_work_dir
-    return run(spark, models(spark, folder), new_work_dir(spark, "warehouse"))
+    return run_refresh(spark, models(spark, folder), new_work_dir(spark, "warehouse"))
 
 
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ten raw tables unchanged in a fresh raw-layer folder."""
-    from storemart.session import new_work_dir
-    from storemart.sources.ingest import ingest_raw_tables as run
-    return run(spark, folder, new_work_dir(spark, "raw"))
+    return run_ingest(spark, folder, new_work_dir(spark, "raw"))
 
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Four-week daily unit forecast per product from completed orders."""
-    from storemart.plans.forecast import forecast_daily_units
     return forecast_daily_units(models(spark, folder).completed_order_lines)
 
 
@@ -209,7 +193,6 @@ def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def _analytics_job(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        from storemart.plans import analytics
         return getattr(analytics, name)(models(spark, folder))
     job.__name__ = name
     job.__doc__ = f"Run the ``{name}`` report over the tables in ``folder``."
@@ -217,7 +200,6 @@ def _analytics_job(name: str):
 
 
 def category_ancestry(spark: SparkSession, folder: str) -> DataFrame:
-    from storemart.plans import analytics
     return analytics.category_ancestry(models(spark, folder).stg_categories)
 
 
@@ -257,6 +239,5 @@ review_sentiment_by_category = _analytics_job("review_sentiment_by_category")
 def review_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train the text sentiment model on every rated review and classify all
     reviews, rated or not."""
-    from storemart.plans.sentiment import score_reviews
     reviews = models(spark, folder).stg_reviews
     return score_reviews(reviews, reviews)

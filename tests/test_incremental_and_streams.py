@@ -112,7 +112,7 @@ def test_empty_target_mark_loads_nothing(spark):
 def _write_files(spark, batches):
     source = new_work_dir(spark, "event-files")
     for rows in batches:
-        _events(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        _events(spark, rows).write.mode("append").parquet(source)
     return source
 
 
@@ -134,7 +134,7 @@ def test_event_stream_resumes_without_reloading(spark):
     source = new_work_dir(spark, "event-files")
     target, checkpoint = new_work_dir(spark, "events"), new_work_dir(spark, "checkpoint")
     for rows in batches:
-        _events(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        _events(spark, rows).write.mode("append").parquet(source)
         streams.start_event_fact_stream(spark, source, target, checkpoint,
                                         context=lambda: (o, c, i)).awaitTermination()
     reference = new_work_dir(spark, "events")
