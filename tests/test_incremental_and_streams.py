@@ -137,11 +137,11 @@ def test_event_stream_resumes_without_reloading(spark):
         _events(spark, rows).write.mode("append").parquet(source)
         streams.start_event_fact_stream(spark, source, target, checkpoint,
                                         context=lambda: (o, c, i)).awaitTermination()
-    reference = new_work_dir(spark, "events")
+    expected = new_work_dir(spark, "events")
     for rows in batches:
-        loads.load_order_events(spark, _events(spark, rows), o, c, i, reference)
+        loads.load_order_events(spark, _events(spark, rows), o, c, i, expected)
     assert _rows(loads.stored_order_events(spark, target)) == \
-        _rows(loads.stored_order_events(spark, reference))
+        _rows(loads.stored_order_events(spark, expected))
 
 
 def test_latest_state_stream_matches_batch_whatever_the_batches(spark):
