@@ -78,7 +78,12 @@ def _distinct_rows(raw: RawTables, table: str) -> DataFrame:
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Union by name, paired up as a balanced tree so that building a report
+    of many parts stays cheap for the planner."""
+    while len(frames) > 1:
+        frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+                  for i in range(0, len(frames), 2)]
+    return frames[0]
 
 
 def dq_unique(raw: RawTables) -> DataFrame:
