@@ -234,6 +234,7 @@ order_status_event_mismatch = _analytics_job("order_status_event_mismatch")
 review_verification_audit = _analytics_job("review_verification_audit")
 review_rating_trend_monthly = _analytics_job("review_rating_trend_monthly")
 review_sentiment_by_category = _analytics_job("review_sentiment_by_category")
+daily_customer_sketches = _analytics_job("daily_customer_sketches")
 
 
 def review_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:

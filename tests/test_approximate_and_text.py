@@ -66,3 +66,25 @@ def test_email_duplicates_match_brute_force(spark):
         assert row.accounts == len(members) and list(row.customer_ids) == ids
         assert row.first_customer_id == ids[0]
         assert row.variants == len({e for _, e in members})
+
+
+def test_daily_sketches_merge_to_monthly_counts(spark):
+    sketches = jobs.daily_customer_sketches(spark, folder("sf0.01"))
+    merged = {r.month: r.n for r in sketches.groupBy(F.trunc("sale_date", "month").alias("month"))
+              .agg(F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("n")).collect()}
+    exact = {r.month: r.n for r in jobs.fct_orders(spark, folder("sf0.01"))
+             .where(F.col("order_status") == "completed")
+             .groupBy(F.trunc("order_date", "month").alias("month"))
+             .agg(F.count_distinct("customer_id").alias("n")).collect()}
+    assert set(merged) == set(exact)
+    for month, n in exact.items():
+        assert abs(merged[month] - n) <= max(1, 0.1 * n)
+
+
+def test_sentiment_scores_cover_every_review(spark):
+    scores = jobs.review_sentiment_scores(spark, folder("sf0.01"))
+    reviews = jobs.stg_reviews(spark, folder("sf0.01"))
+    assert scores.count() == reviews.count()
+    assert scores.where(F.col("predicted").isNull()).count() == 0
+    assert {r.predicted for r in scores.select("predicted").distinct().collect()} <= \
+        {"positive", "neutral", "negative"}
