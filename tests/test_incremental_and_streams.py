@@ -92,6 +92,11 @@ def test_incremental_load_laws(spark):
     assert stored[6][14] is None
     skipped = loads.skipped_events(second, loads.event_mark(first)).collect()
     assert [r.event_id for r in skipped] == [8]
+    # the recorded mark is the table's latest event time
+    from storemart.operators.incremental import high_water_mark, read_mark
+    table = loads.stored_order_events(spark, target)
+    assert read_mark(spark, target, table, "event_timestamp") == \
+        high_water_mark(table, "event_timestamp") == _h(40)
     # repeating the second load changes nothing
     loads.load_order_events(spark, second, o, c, i, target)
     assert _rows(loads.stored_order_events(spark, target)) == after
