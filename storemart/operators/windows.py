@@ -3,7 +3,8 @@ partition key holds a large share of the rows.
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task.
 Here the keys holding more than ``hot_rows`` rows are found first (a grouped
-count; at most ``total / hot_rows`` keys come back to the driver).  Rows of
+count over a small sample; at most about ``2 * total / hot_rows`` keys come
+back to the driver).  Rows of
 ordinary keys use the plain window.  Rows of hot keys are range-partitioned
 on (key, sort order), so one key's sequence is cut into evenly sized
 consecutive slices; each slice computes its own previous row and row number,
@@ -36,6 +37,22 @@ def _window_order(order: list[tuple[str, bool]]) -> list[Column]:
     return [F.asc_nulls_last(n) if last else F.asc_nulls_first(n) for n, last in order]
 
 
+def _hot_keys(keys: DataFrame, key: str, hot_rows: int) -> list:
+    """Keys holding more than ``hot_rows`` rows, from a Bernoulli sample of
+    about ``1000 / hot_rows`` of the rows (all rows when that is 1 or more).
+
+    A key of ``hot_rows`` rows leaves about a thousand sampled rows, so keys
+    well above the limit are always found and the count shuffled is tiny.
+    A key missed near the limit simply stays in one task, and slicing a key
+    that did not need it gives the same result.
+    """
+    fraction = min(1.0, 1000.0 / max(hot_rows, 1))
+    sampled = keys if fraction >= 1.0 else keys.sample(fraction=fraction, seed=17)
+    limit = hot_rows * fraction * (0.5 if fraction < 1.0 else 1.0)
+    return [r[0] for r in sampled.groupBy(key).count().where(F.col("count") > limit)
+            .select(key).collect()]
+
+
 def ordered_previous(df: DataFrame, key: str, order: list[tuple[str, bool]],
                      values: list[str], prefix: str = "previous_",
                      number: str | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
@@ -60,9 +77,7 @@ def ordered_previous(df: DataFrame, key: str, order: list[tuple[str, bool]],
                 .alias(prefix + v) for v in values]
     out_num = ([F.row_number().over(Window.partitionBy(key).orderBy(*_window_order(order)))
                 .alias(number)] if number else [])
-    counted = key_source if key_source is not None else df
-    hot_keys = [r[0] for r in counted.groupBy(key).count().where(F.col("count") > hot_rows)
-                .select(key).collect()]
+    hot_keys = _hot_keys(key_source if key_source is not None else df, key, hot_rows)
     if not hot_keys:
         return df.select("*", *out_prev, *out_num)
 

@@ -117,3 +117,13 @@ def test_greatest_payment_text_is_binary_order(spark):
     assert (got[10].payment_method, got[10].payment_status) == ("paypal", "success")
     assert (got[11].payment_method, got[11].payment_status) == ("CREDIT_CARD", "pending")
     assert got[10].amount_paid == Decimal("5.00") and got[11].amount_paid is None
+
+
+def test_hot_key_sampling_finds_large_keys(spark):
+    from storemart.operators.windows import _hot_keys
+    # one key holds a third of 300,000 rows; the rest are spread thinly
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 5000).alias("k"))
+    assert _hot_keys(rows, "k", 20_000) == [-1]
+    assert sorted(_hot_keys(rows, "k", 10)) == sorted(
+        [r.k for r in rows.groupBy("k").count().where("count > 10").collect()])
