@@ -18,7 +18,7 @@ def write_table(df: DataFrame, target: str, partition_by: list[str] | None = Non
 
     Parquet keeps the declared types (timestamps without zone stay so).
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
