@@ -151,10 +151,12 @@ def test_event_stream_resumes_without_reloading(spark):
 
 def test_latest_state_stream_matches_batch_whatever_the_batches(spark):
     rows = EVENTS + [(10, 3, "placed", None, None), (11, 3, "confirmed", None, None)]
-    source = _write_files(spark, [rows[6:], rows[:6]])
-    state = new_work_dir(spark, "state")
-    streams.start_latest_state_stream(spark, source, state, new_work_dir(spark, "checkpoint"),
-                                      max_files_per_trigger=1).awaitTermination()
+    source = new_work_dir(spark, "event-files")
+    state, checkpoint = new_work_dir(spark, "state"), new_work_dir(spark, "checkpoint")
+    # later events arrive first; each arrival is one micro-batch after a restart
+    for piece in (rows[6:], rows[:6]):
+        _events(spark, piece).write.mode("append").parquet(source)
+        streams.start_latest_state_stream(spark, source, state, checkpoint).awaitTermination()
     got = {r.order_id: r for r in streams.stored_latest_state(spark, state).collect()}
     assert (got[1].events_seen, got[1].latest_event_id, got[1].is_terminal) == (5, 6, True)
     assert (got[2].latest_event_type, got[2].latest_event_id) == ("refunded", 9)
