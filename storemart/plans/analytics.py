@@ -190,9 +190,11 @@ def customer_cohort_retention(m) -> DataFrame:
     ordered again k calendar months later.
 
     Orders are first reduced to distinct (customer, month) pairs, so a
-    customer with thousands of orders contributes a handful of rows.
+    customer with thousands of orders contributes a handful of rows.  Orders
+    without a date belong to no month and are left out.
     """
-    active = (m.fct_orders.where(F.col("customer_id").isNotNull())
+    active = (m.fct_orders.where(F.col("customer_id").isNotNull()
+                                 & F.col("order_date").isNotNull())
               .select("customer_id", month_start("order_date").alias("order_month"))
               .distinct())
     cohorts = active.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
@@ -209,11 +211,12 @@ def customer_cohort_retention(m) -> DataFrame:
 
 def customer_order_gaps(m, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Each stored order of a known customer with its sequence number and the
-    days since that customer's previous order.  A customer with more than
+    days since that customer's previous order; orders without a date come
+    last.  A customer with more than
     ``hot_rows`` orders (a reseller) is split into ordered slices."""
     known = m.fct_orders.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "order_id", "order_date")
-    ranked = ordered_previous(known, "customer_id", [("order_date", False), ("order_id", False)],
+    ranked = ordered_previous(known, "customer_id", [("order_date", True), ("order_id", False)],
                               ["order_date"], number="order_number", hot_rows=hot_rows,
                               materialize=True)
     return ranked.select("customer_id", "order_id", "order_date", "order_number",
@@ -501,7 +504,8 @@ def order_lifecycle_funnel(m) -> DataFrame:
     per_month = reached.groupBy("month").agg(F.count_distinct("order_id").alias("with_events"))
     stages = (reached.where(F.col("event_type").isin(*LIFECYCLE_EVENT_TYPES))
               .groupBy("month", "event_type").agg(F.count(F.lit(1)).alias("orders")))
-    return (stages.join(per_month, "month")
+    return (stages.join(per_month.withColumnRenamed("month", "m"),
+                        F.col("month").eqNullSafe(F.col("m")))
             .select("month", "event_type", "orders",
                     (F.col("orders") / F.col("with_events")).alias("share")))
 

@@ -112,7 +112,7 @@ WHERE i.on_hand > 0 AND NOT EXISTS (
     WHERE l.product_id = p.product_id)"""),
     "customer_cohort_retention": with_models("""
 WITH act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m
-             FROM fct_orders WHERE customer_id IS NOT NULL),
+             FROM fct_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
 coh AS (SELECT customer_id, min(m) AS cohort_month FROM act GROUP BY 1),
 sz AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY 1),
 cnt AS (SELECT c.cohort_month,
@@ -130,7 +130,7 @@ SELECT customer_id, order_id, order_date,
        CAST(date_diff('day', lag(order_date) OVER w, order_date) AS INTEGER)
            AS days_since_previous
 FROM fct_orders WHERE customer_id IS NOT NULL
-WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)""", BASE),
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date ASC NULLS LAST, order_id)""", BASE),
     "customer_country_revenue": with_models("""
 SELECT c.country, CAST(year(f.order_date) AS INTEGER) AS year,
        count(DISTINCT f.customer_id) AS customers, count(*) AS orders,

@@ -9,7 +9,6 @@ from shop_testing import compare, duck_for, folder
 from storemart import jobs
 from storemart.oracles import ORACLE_KEYS, ORACLE_SQL
 
-CORE = [n for n in ORACLE_SQL if n.startswith(("stg_", "int_", "fct_", "dim_", "monthly_"))]
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +27,8 @@ def test_query_matches_sql(spark, duck_regular, name):
     assert compare(df, duck_regular, ORACLE_SQL[name], ORACLE_KEYS[name]) >= 0
 
 
-@pytest.mark.parametrize("name", CORE)
-def test_model_matches_sql_on_odd_rows(spark, duck_odd, name):
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_query_matches_sql_on_odd_rows(spark, duck_odd, name):
     df = getattr(jobs, name)(spark, folder("odd"))
     assert compare(df, duck_odd, ORACLE_SQL[name], ORACLE_KEYS[name]) >= 0
 
