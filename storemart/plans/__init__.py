@@ -1,0 +1,2 @@
+"""The models: staging, intermediate, marts, data-quality reports, analytics,
+incremental event loads, the nightly build, and their SQL statements."""

@@ -1,0 +1 @@
+"""Structured Streaming loaders over arriving order-event files."""
