@@ -55,42 +55,52 @@ stg_order_events = _staging_job("stg_order_events")
 # Intermediate models and marts ----------------------------------------------
 
 def int_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its line totals reconciled against successful payments."""
     return models(spark, folder).int_customer_orders
 
 
 def int_order_items_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with product, category, cost, margin and price class."""
     return models(spark, folder).int_order_items_enriched
 
 
 def int_product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, review and stock metrics for every product sold at least once."""
     return models(spark, folder).int_product_performance
 
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact for orders whose total reaches the minimum of 10."""
     return models(spark, folder).fct_orders
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension with lifetime value, segment, tier and recency."""
     return models(spark, folder).dim_customers
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension with category, supplier, sales, ratings and stock."""
     return models(spark, folder).dim_products
 
 
 def fct_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review fact with sentiment, promoter class, length class and purchase gap."""
     return models(spark, folder).fct_reviews
 
 
 def fct_order_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Full build of the order-event fact."""
     return models(spark, folder).fct_order_events
 
 
 def fct_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily completed sales on the 2024 calendar spine, with rolling figures."""
     return models(spark, folder).fct_daily_sales
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue and margin of completed orders, in month order."""
     return models(spark, folder).monthly_revenue
 
 
@@ -127,40 +137,49 @@ def seed_order_statuses(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality -------------------------------------------------------------------
 
 def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ids, customer emails and category names held by more than one row."""
     return checks.dq_unique(RawTables(spark, folder))
 
 
 def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose required columns are NULL."""
     return checks.dq_not_null(RawTables(spark, folder))
 
 
 def dq_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Status, method and event-type values outside their accepted lists."""
     return checks.dq_accepted_values(RawTables(spark, folder))
 
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign keys that point to no parent row."""
     return checks.dq_relationships(RawTables(spark, folder))
 
 
 def dq_accepted_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices, quantities and ratings outside their allowed ranges."""
     return checks.dq_accepted_range(RawTables(spark, folder))
 
 
 def dq_completed_without_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed orders without a successful payment."""
     m = models(spark, folder)
     return checks.completed_without_payment(m.stg_orders, m.stg_payments)
 
 
 def dq_negative_totals(spark: SparkSession, folder: str,
                        min_order_amount: float = 10) -> DataFrame:
-    return checks.negative_totals_report(spark, models(spark, folder), min_order_amount)
+    """Stored orders with a negative total for the given minimum order amount."""
+    return checks.negative_totals_report(models(spark, folder), min_order_amount)
 
 
 def dq_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Age of the latest load per raw table against the 24 and 48 hour limits."""
     return checks.dq_freshness(RawTables(spark, folder))
 
 
 def dq_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of every constraint the source schema declares."""
     return checks.dq_constraints(RawTables(spark, folder))
 
 
@@ -200,6 +219,7 @@ def _analytics_job(name: str):
 
 
 def category_ancestry(spark: SparkSession, folder: str) -> DataFrame:
+    """Every category's full chain of parents up to its root."""
     return analytics.category_ancestry(models(spark, folder).stg_categories)
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemart.functions.classifiers import LIFECYCLE_EVENT_TYPES
@@ -417,7 +417,7 @@ def suite_tables(raw: RawTables, models) -> dict[str, DataFrame]:
     return tables
 
 
-def negative_totals_report(spark: SparkSession, models, min_order_amount: float) -> DataFrame:
+def negative_totals_report(models, min_order_amount: float) -> DataFrame:
     """Orders with a negative total in the order fact built with the given minimum."""
     fact = build_fct_orders(models.stg_orders, models.int_order_items_enriched,
                             models.stg_payments, models.payment_methods, min_order_amount)
