@@ -88,3 +88,29 @@ def test_sentiment_scores_cover_every_review(spark):
     assert scores.where(F.col("predicted").isNull()).count() == 0
     assert {r.predicted for r in scores.select("predicted").distinct().collect()} <= \
         {"positive", "neutral", "negative"}
+
+
+def test_monthly_revenue_equals_daily_sales_inside_the_spine(spark):
+    daily = jobs.fct_daily_sales(spark, folder("sf0.01"))
+    # December 2024 is cut short by the spine's excluded end date
+    per_month = {r.month: r for r in daily.groupBy(F.trunc("sale_date", "month").alias("month"))
+                 .agg(F.sum("orders_count").alias("orders"), F.sum("gross_revenue").alias("gross"),
+                      F.sum("collected_revenue").alias("collected"),
+                      F.sum("gross_margin").alias("margin"), F.sum("items_sold").alias("items"))
+                 .collect()}
+    monthly = {r.month: r for r in jobs.monthly_revenue(spark, folder("sf0.01")).collect()}
+    months = [m for m in per_month if m.month != 12]
+    assert len(months) == 11
+    for month in months:
+        d, m = per_month[month], monthly[month]
+        assert (d.orders, d.gross, d.collected, d.margin, d.items) == \
+            (m.total_orders, m.gross_revenue, m.collected_revenue, m.total_margin, m.items_sold)
+
+
+def test_weekly_sales_add_up_to_the_spine(spark):
+    weekly = jobs.weekly_sales(spark, folder("sf0.01")).collect()
+    daily = jobs.fct_daily_sales(spark, folder("sf0.01"))
+    total = daily.agg(F.sum("gross_revenue"), F.count(F.lit(1))).first()
+    assert sum(r.gross_revenue for r in weekly) == total[0]
+    assert sum(r.days for r in weekly) == total[1] == 365
+    assert all(r.week_start.weekday() == 0 for r in weekly)
