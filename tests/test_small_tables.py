@@ -208,3 +208,25 @@ def test_ingest_fails_on_a_type_mismatch(spark, small_shop):
               ingest_raw_tables(spark, small_shop, new_work_dir(spark, "raw")).collect()}
     assert report["payments"].rows_read == report["payments"].rows_written == 11
     assert report["payments"].distinct_ids == 10
+
+
+def test_refresh_stores_every_mart_and_repeats_exactly(spark, small_shop):
+    import os
+
+    from storemart.plans.models import MART_NAMES
+    from storemart.plans.refresh import refresh_marts
+    from storemart.session import new_work_dir
+
+    first, second = new_work_dir(spark, "warehouse"), new_work_dir(spark, "warehouse")
+    counts = {r.mart: r.row_count for r in
+              refresh_marts(spark, jobs.models(spark, small_shop), first).collect()}
+    refresh_marts(spark, jobs.models(spark, small_shop), second).collect()
+    assert list(counts) == list(MART_NAMES)
+    assert counts["dim_dates"] == counts["fct_daily_sales"] == 365
+    for mart in MART_NAMES:
+        a = spark.read.parquet(os.path.join(first, mart))
+        b = spark.read.parquet(os.path.join(second, mart))
+        assert a.count() == counts[mart]
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect())), mart
+    report = spark.read.parquet(os.path.join(first, "quality_report"))
+    assert report.count() == 103 and report.where("status = 'fail'").count() > 0
