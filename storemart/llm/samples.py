@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storemart.llm.shingles import mix64, shingle_set
+
 
 def remainder(doc_id: str | Column, parts: int) -> Column:
     """Which of ``parts`` folds a document belongs to."""
@@ -33,6 +36,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         chosen, F.col("doc_id") == F.col("_labelled")).select("text", "y")
 
 
+def without_copies(sample: DataFrame) -> DataFrame:
+    """One of most groups of near copies in a sample with ``text`` and ``y``.
+
+    Copies would make chance words of one text look typical of its label.  Texts
+    that share the smallest hash of their shingles, under either of two orders,
+    count as copies; unrelated texts never do.
+    """
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(text, 3) for text in batch["text"]]
+            yield batch.assign(_one=[int(s.min() >> 1) if len(s) else -1 for s in sets],
+                               _two=[int(mix64(s).min() >> 1) if len(s) else -1 for s in sets])
+
+    rows = sample.select("text", "y").mapInPandas(keyed, "text string, y int, _one long, _two long")
+    return rows.dropDuplicates(["y", "_one"]).dropDuplicates(["y", "_two"]).select("text", "y")
+
+
 def pieces(text: str, size: int) -> Iterator[str]:
     """The text in parts of at most ``size`` characters, cut at a space where there is one."""
     start = 0
