@@ -222,11 +222,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Probability that each whole text is toxic, added to ``docs`` as ``toxicity``.
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """Probability that each whole text is toxic, added as ``column``.
 
     ``docs`` needs ``text``; all its columns are kept, but for one named
-    ``toxicity``, which is replaced.  NULL and empty texts get the score of a
+    like ``column``, which is replaced.  NULL and empty texts get the score of a
     text without any hit.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
@@ -235,7 +235,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return texts.map(sent.value.score).astype(float)
 
-    return docs.withColumn("toxicity", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
