@@ -48,7 +48,7 @@ class Words:
         inside = letter[1:-1]  # a trigram belongs to the word its middle letter is in
         self.trigrams = trigrams[inside].astype(np.int64)
         self.lengths = ends - self.starts
-        self.offsets = np.concatenate(([0], np.cumsum(self.lengths)[:-1])).astype(np.int64)
+        self.offsets = np.cumsum(self.lengths) - self.lengths
         first = codes[self.starts] | codes[self.starts + 1] << 8 | codes[self.starts + 2] << 16
         last = codes[ends - 1] | codes[ends - 2] << 8 | codes[ends - 3] << 16
         steps = np.arange(len(self.trigrams)) - np.repeat(self.offsets, self.lengths)
