@@ -18,7 +18,7 @@ from storemart.plans.forecast import forecast_daily_units
 from storemart.plans.models import ShopModels
 from storemart.plans.refresh import refresh_marts as run_refresh
 from storemart.plans.sentiment import score_reviews
-from storemart.session import new_work_dir
+from storemart.session import new_work_dir, shared_dir
 from storemart.sources.ingest import ingest_raw_tables as run_ingest
 from storemart.sources.raw import RawTables
 from storemart.sources.sinks import publish_view, read_table, write_table
@@ -193,9 +193,10 @@ def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 # Pipelines ------------------------------------------------------------------------
 
-def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Nightly full build into a fresh warehouse folder; rows stored per mart."""
-    return run_refresh(spark, models(spark, folder), new_work_dir(spark, "warehouse"))
+def refresh_marts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Nightly full build: replaces each mart stored in ``warehouse`` and returns the
+    rows stored per mart.  Without a warehouse, ``marts`` in the shared folder is used."""
+    return run_refresh(spark, models(spark, folder), warehouse or os.path.join(shared_dir(spark), "marts"))
 
 
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,38 +1,8 @@
-"""Join helpers.
-
-Broadcasting skips the shuffle of the large side, but only a side whose size
-is known to be small may be broadcast.  :func:`bounded_broadcast` proves the
-bound with a cheap capped count before hinting; anything larger is joined
-normally, where adaptive execution picks a shuffled join and splits skewed
-partitions (for example the best-selling product's lines).
-"""
+"""Join and deduplication helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-_CHECKED: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large; a large table is returned as is.
-    The outcome is remembered per plan, so a lookup used by several models
-    is counted once.
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = small
-    return F.broadcast(df) if small else df
 
 
 def distinct_by_key(df: DataFrame, key: str = "id") -> DataFrame:

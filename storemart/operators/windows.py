@@ -1,15 +1,10 @@
-"""Ordered windows (previous row, row number) that stay balanced when one
-partition key holds a large share of the rows.
+"""Ordered windows (previous row, row number) that stay balanced when one key
+holds a large share of the rows.
 
-A plain ``Window.partitionBy(key)`` sends every row of a key to one task.
-Here the keys holding more than ``hot_rows`` rows are found first (a grouped
-count over a small sample; at most about ``2 * total / hot_rows`` keys come
-back to the driver).  Rows of
-ordinary keys use the plain window.  Rows of hot keys are range-partitioned
-on (key, sort order), so one key's sequence is cut into evenly sized
-consecutive slices; each slice computes its own previous row and row number,
-and the first row of every slice takes the last row of the slice before it
-from a small table with one row per slice.
+A plain ``Window.partitionBy(key)`` sends every row of a key to one task.  Here all
+rows are range-partitioned on (key, sort order) into evenly sized slices, and each
+slice computes its own previous rows and row numbers.  A key that runs over several
+slices is stitched at their edges from a table of a few rows per slice.
 """
 
 from __future__ import annotations
@@ -19,8 +14,6 @@ from pyspark.sql import functions as F
 
 from storemart.session import stash
 
-DEFAULT_HOT_ROWS = 2_000_000
-
 
 def _sort_key(order: list[tuple[str, bool]]) -> list[Column]:
     """Sort columns; ``(name, nulls_last)`` pairs.  A NULL-last column is
@@ -37,82 +30,40 @@ def _window_order(order: list[tuple[str, bool]]) -> list[Column]:
     return [F.asc_nulls_last(n) if last else F.asc_nulls_first(n) for n, last in order]
 
 
-def _hot_keys(keys: DataFrame, key: str, hot_rows: int) -> list:
-    """Keys holding more than ``hot_rows`` rows, from a Bernoulli sample of
-    about ``1000 / hot_rows`` of the rows (all rows when that is 1 or more).
-
-    A key of ``hot_rows`` rows leaves about a thousand sampled rows, so keys
-    well above the limit are always found and the count shuffled is tiny.
-    A key missed near the limit simply stays in one task, and slicing a key
-    that did not need it gives the same result.
-    """
-    fraction = min(1.0, 1000.0 / max(hot_rows, 1))
-    sampled = keys if fraction >= 1.0 else keys.sample(fraction=fraction, seed=17)
-    limit = hot_rows * fraction * (0.5 if fraction < 1.0 else 1.0)
-    return [r[0] for r in sampled.groupBy(key).count().where(F.col("count") > limit)
-            .select(key).collect()]
-
-
 def ordered_previous(df: DataFrame, key: str, order: list[tuple[str, bool]],
                      values: list[str], prefix: str = "previous_",
-                     number: str | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
-                     slices: int | None = None, materialize: bool = False,
-                     key_source: DataFrame | None = None) -> DataFrame:
+                     number: str | None = None, slices: int | None = None) -> DataFrame:
     """Add ``prefix + v`` (the value of ``v`` on the previous row of the same
     key) for each of ``values`` and, if ``number`` is given, the 1-based row
     number within the key.  Rows are ordered by ``order``; the order must be
     total within a key (end it with a unique column).  NULL keys form one
     group, like SQL window partitions.
 
-    Finding hot keys reads the input once more; with ``materialize`` the
-    input is stored first, so an expensive upstream plan is evaluated
-    once and both passes read the stored rows.  ``key_source`` is a cheaper
-    DataFrame holding the same key (for example the raw column before
-    deduplication) to count instead; over-counting only slices a key that
-    did not need it, which never changes the result.
+    The slices (as many as shuffle partitions, unless given) are stored, so that
+    they and their edges agree.
     """
-    if materialize:
-        df = stash(df, "window-input")
-    out_prev = [F.lag(v).over(Window.partitionBy(key).orderBy(*_window_order(order)))
-                .alias(prefix + v) for v in values]
-    out_num = ([F.row_number().over(Window.partitionBy(key).orderBy(*_window_order(order)))
-                .alias(number)] if number else [])
-    hot_keys = _hot_keys(key_source if key_source is not None else df, key, hot_rows)
-    if not hot_keys:
-        return df.select("*", *out_prev, *out_num)
-
-    k = F.col(key)
-    named = [h for h in hot_keys if h is not None]
-    is_hot = k.isin(named) if named else F.lit(False)
-    if len(named) < len(hot_keys):
-        is_hot = is_hot | k.isNull()
-    is_hot = F.coalesce(is_hot, F.lit(False))
-    cold = df.where(~is_hot).select("*", *out_prev, *out_num)
-
     spark = df.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    n = slices or (int(configured) if configured.isdigit() else 200)
-    # stored so the slices used below and their boundaries agree
-    hot = stash(df.where(is_hot)
-                .repartitionByRange(n, F.col(key), *_window_order(order))
-                .withColumn("_slice", F.spark_partition_id()), "hot-slices")
-    local = Window.partitionBy(key, "_slice").orderBy(*_window_order(order))
-    sliced = hot.select("*", *[F.lag(v).over(local).alias(prefix + v) for v in values],
-                        F.row_number().over(local).alias("_rn"))
-    last_row = F.max(F.struct(*_sort_key(order), *[F.col(v).alias(f"_x{j}")
-                                                    for j, v in enumerate(values)]))
-    per_slice = hot.groupBy(key, "_slice").agg(last_row.alias("_last"),
-                                               F.count(F.lit(1)).alias("_rows"))
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = stash(df.repartitionByRange(n, F.col(key), *_window_order(order))
+                 .withColumn("_slice", F.spark_partition_id()), "window-slices")
+    local = Window.partitionBy("_slice", key).orderBy(*_window_order(order))
+    sliced = rows.select("*", *[F.lag(v).over(local).alias(prefix + v) for v in values],
+                         F.row_number().over(local).alias("_rn"))
+
+    # Only the last key of a slice can go on in the next one.
+    ends = (rows.groupBy("_slice").agg(F.max(F.struct(F.col(key).isNotNull(), F.col(key).alias("_key")))
+                                       .alias("_end")).select("_end._key").distinct())
+    last_row = F.max(F.struct(*_sort_key(order), *[F.col(v).alias(f"_x{j}") for j, v in enumerate(values)]))
+    per_slice = (rows.join(F.broadcast(ends), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+                 .groupBy(key, "_slice").agg(last_row.alias("_last"), F.count(F.lit(1)).alias("_rows")))
     along = Window.partitionBy(key).orderBy("_slice")
-    bounds = per_slice.select(
-        F.col(key).alias("_bkey"), F.col("_slice").alias("_bslice"),
-        F.lag("_last").over(along).alias("_before"),
+    edges = per_slice.select(
+        F.col(key).alias("_ekey"), F.col("_slice").alias("_eslice"), F.lag("_last").over(along).alias("_before"),
         (F.sum("_rows").over(along) - F.col("_rows")).alias("_offset"))
-    joined = sliced.join(bounds, F.col(key).eqNullSafe(F.col("_bkey"))
-                         & (F.col("_slice") == F.col("_bslice")), "left")
-    first = F.col("_rn") == 1
-    fixed = [F.when(first, F.col(f"_before._x{j}")).otherwise(F.col(prefix + v)).alias(prefix + v)
+    # At most two edges for each slice, so the broadcast has a fixed bound.
+    joined = sliced.join(F.broadcast(edges), F.col(key).eqNullSafe(F.col("_ekey"))
+                         & (F.col("_slice") == F.col("_eslice")), "left")
+    fixed = [F.when(F.col("_rn") == 1, F.col(f"_before._x{j}")).otherwise(F.col(prefix + v)).alias(prefix + v)
              for j, v in enumerate(values)]
-    nums = [(F.col("_rn") + F.col("_offset")).cast("int").alias(number)] if number else []
-    hot_out = joined.select(*df.columns, *fixed, *nums)
-    return cold.unionByName(hot_out)
+    numbers = ([(F.col("_rn") + F.coalesce("_offset", F.lit(0))).cast("int").alias(number)] if number else [])
+    return joined.select(*df.columns, *fixed, *numbers)

@@ -26,8 +26,7 @@ from storemart.functions.macros import (
     safe_divide,
 )
 from storemart.operators.hierarchy import resolve_ancestry
-from storemart.operators.joins import bounded_broadcast
-from storemart.operators.windows import DEFAULT_HOT_ROWS, ordered_previous
+from storemart.operators.windows import ordered_previous
 from storemart.plans.intermediate import (
     _reconcile,
     lines_with_status,
@@ -69,10 +68,10 @@ def revenue_by_root_category_month(m, ancestry: DataFrame | None = None) -> Data
     """Monthly revenue, margin, units and orders of completed orders per
     top-level category."""
     ancestry = ancestry if ancestry is not None else category_ancestry(m.stg_categories)
-    roots = bounded_broadcast(ancestry.select(F.col("category_id").alias("a_cat"),
-                                              "root_category_id"))
-    names = bounded_broadcast(m.stg_categories.select(
-        F.col("category_id").alias("r_id"), F.col("category_name").alias("root_category_name")))
+    roots = ancestry.select(F.col("category_id").alias("a_cat"),
+                                              "root_category_id")
+    names = m.stg_categories.select(
+        F.col("category_id").alias("r_id"), F.col("category_name").alias("root_category_name"))
     return (m.completed_order_lines
             .join(roots, F.col("category_id") == F.col("a_cat"), "left")
             .join(names, F.col("root_category_id") == F.col("r_id"), "left")
@@ -136,7 +135,7 @@ def reorder_recommendations(m) -> DataFrame:
     """Stock rows at or below their reorder point, with product and supplier."""
     prod = m.stg_products.select("product_id", "product_name",
                                  F.col("supplier_id").alias("p_sup"))
-    sup = bounded_broadcast(m.stg_suppliers.select("supplier_id", "supplier_name"))
+    sup = m.stg_suppliers.select("supplier_id", "supplier_name")
     return (m.stg_inventory.where(F.col("is_below_reorder_point"))
             .join(prod, "product_id", "left")
             .join(sup, F.col("p_sup") == F.col("supplier_id"), "left")
@@ -209,16 +208,14 @@ def customer_cohort_retention(m) -> DataFrame:
                     (F.col("active_customers") / F.col("cohort_size")).alias("retention")))
 
 
-def customer_order_gaps(m, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def customer_order_gaps(m) -> DataFrame:
     """Each stored order of a known customer with its sequence number and the
     days since that customer's previous order; orders without a date come
-    last.  A customer with more than
-    ``hot_rows`` orders (a reseller) is split into ordered slices."""
+    last."""
     known = m.fct_orders.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "order_id", "order_date")
     ranked = ordered_previous(known, "customer_id", [("order_date", True), ("order_id", False)],
-                              ["order_date"], number="order_number", hot_rows=hot_rows,
-                              materialize=True)
+                              ["order_date"], number="order_number")
     return ranked.select("customer_id", "order_id", "order_date", "order_number",
                          "previous_order_date",
                          days_between("previous_order_date", "order_date")

@@ -24,10 +24,11 @@ def _as_date(value) -> dt.date:
 
 
 def product_daily_units(completed_lines: DataFrame) -> DataFrame:
-    """Units per product and order date (only days with sales)."""
+    """Units per product and order date (only days with sales).  A day on which
+    more came back than was sold counts as 0."""
     return (completed_lines.where(F.col("product_id").isNotNull())
             .groupBy("product_id", F.col("order_date").alias("day"))
-            .agg(F.sum("quantity").cast("bigint").alias("units")))
+            .agg(F.greatest(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")))
 
 
 def forecast_daily_units(completed_lines: DataFrame, as_of: dt.date | str = "2025-01-01",

@@ -9,7 +9,7 @@ from storemart.plans.staging_sql import with_models
 
 PRODUCT_DEMAND_FORECAST_SQL = with_models("""
 WITH daily AS (
-    SELECT product_id, order_date AS day, sum(quantity) AS units FROM completed_lines
+    SELECT product_id, order_date AS day, greatest(sum(quantity), 0) AS units FROM completed_lines
     WHERE product_id IS NOT NULL AND order_date < DATE '2025-01-01'
       AND order_date >= DATE '2024-01-03' GROUP BY 1, 2),
 rates AS (

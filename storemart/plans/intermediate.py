@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from storemart.functions.classifiers import price_type
 from storemart.functions.macros import mean, money, money_sum, safe_divide
-from storemart.operators.joins import bounded_broadcast
 
 
 def order_line_metrics(order_lines: DataFrame) -> DataFrame:
@@ -85,8 +84,8 @@ def int_order_items_enriched(order_items: DataFrame, products: DataFrame,
     prod = products.select(
         "product_id", "product_name", "category_id", "supplier_id",
         F.col("price").alias("current_price"), F.col("cost").alias("unit_cost"))
-    cats = bounded_broadcast(categories.select("category_id", "category_name",
-                                               "parent_category_id"))
+    cats = categories.select("category_id", "category_name",
+                                               "parent_category_id")
     line_cost = money(F.col("quantity") * F.col("unit_cost"))
     return (order_items.join(prod, "product_id", "left")
             .join(cats, "category_id", "left")

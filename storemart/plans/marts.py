@@ -29,8 +29,7 @@ from storemart.functions.macros import (
     safe_divide,
 )
 from storemart.operators.calendar import dim_dates
-from storemart.operators.joins import bounded_broadcast
-from storemart.operators.windows import DEFAULT_HOT_ROWS, ordered_previous
+from storemart.operators.windows import ordered_previous
 from storemart.plans.intermediate import (
     _reconcile,
     order_payment_metrics,
@@ -83,9 +82,9 @@ def fct_orders(orders: DataFrame, items_enriched: DataFrame, payments: DataFrame
                       extra_line_cols=("category_count", "discounted_items",
                                        "line_cost_sum", "line_margin_sum"),
                       extra_paid_cols=("payment_method", "payment_status"))
-    methods = bounded_broadcast(payment_methods.select(
+    methods = payment_methods.select(
         "payment_method", "payment_method_label",
-        F.col("is_digital").alias("is_digital_payment")))
+        F.col("is_digital").alias("is_digital_payment"))
     zero = F.lit(0).cast("decimal(18,2)")
     return (base.where(F.col("order_total") >= F.lit(min_order_amount))
             .join(methods, "payment_method", "left")
@@ -151,16 +150,16 @@ def dim_products(products: DataFrame, categories: DataFrame, suppliers: DataFram
     reviews.
     """
     cats = categories.select("category_id", "category_name", "parent_category_id")
-    cat = bounded_broadcast(cats.select(
+    cat = cats.select(
         F.col("category_id").alias("c_id"), F.col("category_name").alias("c_name"),
-        F.col("parent_category_id").alias("c_parent")))
-    parent = bounded_broadcast(cats.select(
+        F.col("parent_category_id").alias("c_parent"))
+    parent = cats.select(
         F.col("category_id").alias("pc_id"),
-        F.col("category_name").alias("parent_category_name")))
-    sup = bounded_broadcast(suppliers.select(
+        F.col("category_name").alias("parent_category_name"))
+    sup = suppliers.select(
         F.col("supplier_id").alias("s_id"), "supplier_name",
         F.col("country").alias("supplier_country"),
-        F.col("is_active").alias("supplier_is_active")))
+        F.col("is_active").alias("supplier_is_active"))
     perf = performance.select(
         "product_id", "total_orders", "total_units_sold", "total_revenue", "total_margin",
         "avg_selling_price", "completed_revenue", "return_rate", "review_count",
@@ -225,8 +224,8 @@ def fct_reviews(reviews: DataFrame, products: DataFrame, categories: DataFrame,
     from the body, and days since the customer first bought the product
     (negative when the review came first, NULL without a purchase)."""
     prod = products.select("product_id", "product_name", F.col("category_id").alias("p_cat"))
-    cats = bounded_broadcast(categories.select(
-        F.col("category_id").alias("c_id"), F.col("category_name").alias("product_category")))
+    cats = categories.select(
+        F.col("category_id").alias("c_id"), F.col("category_name").alias("product_category"))
     cust = customers.select("customer_id", F.col("full_name").alias("customer_name"))
     first = first_purchases(order_items, orders)
     return (reviews.join(prod, "product_id", "left")
@@ -271,25 +270,19 @@ def order_context(orders: DataFrame, customers: DataFrame, order_items: DataFram
 
 
 def fct_order_events(events: DataFrame, orders: DataFrame, customers: DataFrame,
-                     order_items: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
-                     order_ids: DataFrame | None = None) -> DataFrame:
+                     order_items: DataFrame) -> DataFrame:
     """Order-event fact: each event with its order context, sequence number,
     outcome flags and the time since the order's previous event.
 
     Within an order, events are ordered by time (NULL times last) and then by
     event id, so ties resolve the same way on every run.  The window runs on
-    the events alone and the order context joins afterwards on the same
-    ``order_id`` partitioning; an order id holding more than ``hot_rows`` events
-    (events of unknown orders share the NULL id) is split into ordered
-    slices instead of landing in one task.  ``order_ids`` optionally gives
-    a cheap column to count events per order on, such as the raw event
-    table's ``order_id``.
+    even slices of the events alone (events of unknown orders share the NULL id
+    and may be many); the order context joins afterwards.
     """
     ctx = order_context(orders, customers, order_items)
     with_prev = ordered_previous(events, "order_id",
                                  [("event_timestamp", True), ("event_id", False)],
-                                 ["event_type", "event_timestamp"], hot_rows=hot_rows,
-                                 key_source=order_ids)
+                                 ["event_type", "event_timestamp"])
     prev_ts = F.col("previous_event_timestamp")
     unknown_total = F.lit(0).cast("decimal(18,2)")
     return (with_prev.join(ctx, "order_id", "left")

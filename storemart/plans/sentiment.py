@@ -20,11 +20,10 @@ LABELS = ("positive", "neutral", "negative")
 
 
 def sentiment_label(rating: Column | str) -> Column:
-    """Training label from stars: 4-5 positive, 3 neutral, 1-2 negative;
-    other or missing ratings are unlabelled (NULL)."""
+    """Training label from stars: 4 and more positive, 3 neutral, 1-2
+    negative; other or missing ratings are unlabelled (NULL)."""
     r = F.col(rating) if isinstance(rating, str) else rating
-    return (F.when(r.isin(4, 5), "positive").when(r == 3, "neutral")
-            .when(r.isin(1, 2), "negative"))
+    return F.when(r >= 4, "positive").when(r == 3, "neutral").when(r.isin(1, 2), "negative")
 
 
 def review_text(reviews: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def review_text(reviews: DataFrame) -> DataFrame:
                             F.coalesce(F.col("review_body"), F.lit(""))))
 
 
-def sentiment_pipeline(num_features: int = 1 << 12, reg_param: float = 0.01,
+def sentiment_pipeline(num_features: int = 1 << 18, reg_param: float = 0.01,
                        max_iter: int = 100) -> Pipeline:
     """Word counts (hashed) feeding a multinomial logistic regression.
 

@@ -84,12 +84,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which every executor can
-    reach.  Only when the session names none (a laptop or a test) is a fresh
-    local folder created and registered as the checkpoint folder.
+    reach; a cluster session without it fails here, before rows could be left on
+    the executors' own disks.  Only a local session gets a fresh local folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base and not spark.sparkContext.master.startswith("local[") \
+            and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         key = id(spark.sparkContext)
         base = _FALLBACK_DIRS.get(key)

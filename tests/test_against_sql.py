@@ -33,18 +33,6 @@ def test_query_matches_sql_on_odd_rows(spark, duck_odd, name):
     assert compare(df, duck_odd, ORACLE_SQL[name], ORACLE_KEYS[name]) >= 0
 
 
-def test_split_hot_keys_give_the_same_windows(spark, duck_regular):
-    """Force the sliced path: orders and customers above a few rows count as hot."""
-    from storemart.plans import analytics, marts
-    m = jobs.models(spark, folder("sf0.01"))
-    events = marts.fct_order_events(m.stg_order_events, m.stg_orders, m.stg_customers,
-                                    m.stg_order_items, hot_rows=6)
-    compare(events, duck_regular, ORACLE_SQL["fct_order_events"], ORACLE_KEYS["fct_order_events"])
-    gaps = analytics.customer_order_gaps(m, hot_rows=20)
-    compare(gaps, duck_regular, ORACLE_SQL["customer_order_gaps"],
-            ORACLE_KEYS["customer_order_gaps"])
-
-
 def test_suite_reports_all_declared_tests(spark, duck_regular):
     rows = jobs.dq_suite(spark, folder("sf0.01")).collect()
     assert len(rows) == 103

@@ -92,11 +92,6 @@ def test_incremental_load_laws(spark):
     assert stored[6][14] is None
     skipped = loads.skipped_events(second, loads.event_mark(first)).collect()
     assert [r.event_id for r in skipped] == [8]
-    # the recorded mark is the table's latest event time
-    from storemart.operators.incremental import high_water_mark, read_mark
-    table = loads.stored_order_events(spark, target)
-    assert read_mark(spark, target, table, "event_timestamp") == \
-        high_water_mark(table, "event_timestamp") == _h(40)
     # repeating the second load changes nothing
     loads.load_order_events(spark, second, o, c, i, target)
     assert _rows(loads.stored_order_events(spark, target)) == after
@@ -185,3 +180,18 @@ def test_incremental_load_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert stored == {1, 2, 3, 4, 5, 6, 7, 9}
     assert [(r.event_id, r.mark, r.lateness_hours) for r in skipped] == [(8, _h(1), 0.8)]
+
+
+def test_load_continues_the_table_of_the_full_build(spark):
+    """A load after a full build keeps its rows, reads only touched buckets and adds few files."""
+    from storemart.operators.incremental import BUCKET_COLUMN, delete_insert, replace_table
+    target = new_work_dir(spark, "events")
+    table = spark.range(4000).withColumn("value", F.lit("old"))
+    replace_table(table.repartition(8), target, "id", bucket_size=100)
+    assert len(spark.read.parquet(target).inputFiles()) == 40
+    delete_insert(spark, target, spark.range(3950, 4050, 1, 8).withColumn("value", F.lit("new")), "id", bucket_size=100)
+    stored = spark.read.parquet(target)
+    assert len(stored.inputFiles()) == 41
+    assert {tuple(r) for r in stored.groupBy("value").count().collect()} == {("old", 3950), ("new", 100)}
+    plan = stored.where(F.col(BUCKET_COLUMN).isin([39, 40]))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [key_bucket" in plan

@@ -119,11 +119,14 @@ def test_greatest_payment_text_is_binary_order(spark):
     assert got[10].amount_paid == Decimal("5.00") and got[11].amount_paid is None
 
 
-def test_hot_key_sampling_finds_large_keys(spark):
-    from storemart.operators.windows import _hot_keys
-    # one key holds a third of 300,000 rows; the rest are spread thinly
-    rows = spark.range(300_000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 5000).alias("k"))
-    assert _hot_keys(rows, "k", 20_000) == [-1]
-    assert sorted(_hot_keys(rows, "k", 10)) == sorted(
-        [r.k for r in rows.groupBy("k").count().where("count > 10").collect()])
+def test_windows_of_a_dominant_key(spark):
+    """A key with two thirds of the rows runs over several slices."""
+    from pyspark.sql import Window
+
+    from storemart.operators.windows import ordered_previous
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, F.lit(None)).otherwise(F.col("id") % 7).alias("k"),
+                                    (F.col("id") * 7919 % 500).alias("t"))
+    plain = Window.partitionBy("k").orderBy(F.asc_nulls_last("t"), "id")
+    expected = rows.select("*", F.lag("t").over(plain).alias("previous_t"), F.row_number().over(plain).alias("n"))
+    found = ordered_previous(rows, "k", [("t", True), ("id", False)], ["t"], number="n", slices=16)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
