@@ -1,31 +1,23 @@
-"""DuckDB SQL stating what each query returns, over views named after the
-raw tables, and the key columns that identify a result row.  The statements
-live beside their queries' code; this module gathers them by query name."""
+"""DuckDB SQL stating what reports and checks return, and the key columns that
+identify a result row.  ``RAW_SQL`` reads the raw tables; ``MODEL_SQL`` reads the
+staging, intermediate and mart models named in ``SQL_MODELS``.  The statements live
+beside their queries' code; this module gathers them by query name."""
 
 from __future__ import annotations
 
 from storemart.plans.analytics_sql import ANALYTICS_KEYS, ANALYTICS_SQL
 from storemart.plans.checks_sql import CHECKS_KEYS, CHECKS_SQL
 from storemart.plans.forecast_sql import PRODUCT_DEMAND_FORECAST_SQL
-from storemart.plans.marts_sql import MARTS_SQL
-from storemart.plans.staging_sql import INTERMEDIATE_SQL, STAGING_SQL
+from storemart.plans.staging import STAGING_MODELS
 
-ORACLE_SQL: dict[str, str] = {**STAGING_SQL, **INTERMEDIATE_SQL, **MARTS_SQL, **CHECKS_SQL,
-                              **ANALYTICS_SQL,
-                              "product_demand_forecast": PRODUCT_DEMAND_FORECAST_SQL}
+RAW_SQL: dict[str, str] = {name: sql for name, sql in CHECKS_SQL.items() if name != "dq_negative_totals"}
+MODEL_SQL: dict[str, str] = {**ANALYTICS_SQL, "dq_negative_totals": CHECKS_SQL["dq_negative_totals"],
+                             "product_demand_forecast": PRODUCT_DEMAND_FORECAST_SQL}
+REPORT_SQL: dict[str, str] = {**RAW_SQL, **MODEL_SQL}
+SQL_MODELS = [*STAGING_MODELS, "int_order_items_enriched", "int_customer_orders", "int_product_performance",
+              "fct_orders", "dim_customers", "fct_order_events", "fct_daily_sales", "monthly_revenue"]
 
-ORACLE_KEYS: dict[str, list[str]] = {
-    "stg_categories": ["category_id"], "stg_suppliers": ["supplier_id"],
-    "stg_products": ["product_id"], "stg_customers": ["customer_id"],
-    "stg_orders": ["order_id"], "stg_order_items": ["order_item_id"],
-    "stg_payments": ["payment_id"], "stg_inventory": ["inventory_id"],
-    "stg_reviews": ["review_id"], "stg_order_events": ["event_id"],
-    "int_customer_orders": ["order_id"], "int_order_items_enriched": ["order_item_id"],
-    "int_product_performance": ["product_id", "product_name", "category_name"],
-    "fct_orders": ["order_id"], "dim_customers": ["customer_id"],
-    "dim_products": ["product_id"], "fct_reviews": ["review_id"],
-    "fct_order_events": ["event_id"], "fct_daily_sales": ["sale_date"],
-    "monthly_revenue": ["month"],
+REPORT_KEYS: dict[str, list[str]] = {
     **CHECKS_KEYS,
     **ANALYTICS_KEYS,
     "product_demand_forecast": ["product_id", "forecast_date"],

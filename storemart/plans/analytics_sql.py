@@ -1,18 +1,18 @@
-"""The analytics reports stated in DuckDB SQL over the raw tables, with
-default parameters (minimum order 10, as of 2025-01-01, ten products per
-month).  Tests compare the DataFrame reports with these."""
+"""The analytics reports stated in DuckDB SQL over the staging, intermediate and
+mart models, with default parameters (as of 2025-01-01, ten products per month).
+Tests compare the DataFrame reports with these."""
 
 from __future__ import annotations
 
-from storemart.plans.marts_sql import (
-    COMPLETED_DAILY_CTE,
-    DIM_CUSTOMERS_CTE,
-    FCT_DAILY_SALES_CTE,
-    FCT_ORDER_EVENTS_SELECT,
-    FCT_ORDERS_CTE,
-    MONTHLY_REVENUE_CTE,
-)
-from storemart.plans.staging_sql import with_models
+
+def with_parts(select: str, parts: list[str]) -> str:
+    """Put named subqueries before a statement that may have its own."""
+    body = select.strip()
+    if not parts:
+        return body
+    joined = "WITH " + ",\n".join(parts)
+    return f"{joined},\n{body[5:]}" if body[:5].upper() == "WITH " else f"{joined}\n{body}"
+
 
 COMPLETED_LINES_CTE = """completed_lines AS (
     SELECT e.*, f.order_date, f.customer_id FROM int_order_items_enriched e
@@ -42,11 +42,11 @@ ANCESTRY_CTE = """ancestry AS (
            parent IS NOT NULL AS broken
     FROM last)"""
 
-BASE = [FCT_ORDERS_CTE, COMPLETED_LINES_CTE]
+BASE = [COMPLETED_LINES_CTE]
 
 ANALYTICS_SQL = {
-    "category_ancestry": with_models("SELECT * FROM ancestry", [ANCESTRY_CTE]),
-    "revenue_by_root_category_month": with_models("""
+    "category_ancestry": with_parts("SELECT * FROM ancestry", [ANCESTRY_CTE]),
+    "revenue_by_root_category_month": with_parts("""
 SELECT CAST(date_trunc('month', l.order_date) AS DATE) AS month, a.root_category_id,
        r.category_name AS root_category_name,
        CAST(sum(l.line_total) AS DECIMAL(18,2)) AS revenue,
@@ -55,7 +55,7 @@ SELECT CAST(date_trunc('month', l.order_date) AS DATE) AS month, a.root_category
 FROM completed_lines l LEFT JOIN ancestry a ON l.category_id = a.category_id
 LEFT JOIN stg_categories r ON a.root_category_id = r.category_id
 GROUP BY 1, 2, 3""", BASE + [ANCESTRY_CTE]),
-    "supplier_scorecard": with_models("""
+    "supplier_scorecard": with_parts("""
 SELECT s.supplier_id, s.supplier_name, CAST(coalesce(pc.n, 0) AS BIGINT) AS products,
        CAST(coalesce(sa.units, 0) AS BIGINT) AS units_sold,
        CAST(coalesce(sa.revenue, 0) AS DECIMAL(18,2)) AS revenue,
@@ -74,23 +74,23 @@ LEFT JOIN (SELECT e.supplier_id, sum(e.quantity) AS units, sum(e.line_total) AS
            GROUP BY 1) sa ON s.supplier_id = sa.supplier_id
 LEFT JOIN (SELECT p.supplier_id, count(*) AS n, avg(CAST(r.rating AS DOUBLE)) AS avg_rating
            FROM stg_reviews r JOIN stg_products p ON r.product_id = p.product_id
-           GROUP BY 1) rv ON s.supplier_id = rv.supplier_id"""),
-    "warehouse_stock_summary": with_models("""
+           GROUP BY 1) rv ON s.supplier_id = rv.supplier_id""", []),
+    "warehouse_stock_summary": with_parts("""
 SELECT warehouse_location, count(*) AS stock_rows, count(DISTINCT product_id) AS products,
        CAST(coalesce(sum(quantity_on_hand), 0) AS BIGINT) AS on_hand,
        CAST(coalesce(sum(quantity_reserved), 0) AS BIGINT) AS reserved,
        CAST(coalesce(sum(quantity_available), 0) AS BIGINT) AS available,
        count(*) FILTER (WHERE quantity_on_hand <= reorder_point) AS reorder_rows,
        count(*) FILTER (WHERE quantity_available < 0) AS negative_rows
-FROM stg_inventory GROUP BY warehouse_location"""),
-    "reorder_recommendations": with_models("""
+FROM stg_inventory GROUP BY warehouse_location""", []),
+    "reorder_recommendations": with_parts("""
 SELECT i.inventory_id, i.product_id, p.product_name, s.supplier_id, s.supplier_name,
        i.warehouse_location, i.quantity_on_hand, i.quantity_reserved, i.reorder_point,
        i.reorder_point - i.quantity_on_hand AS gap
 FROM stg_inventory i LEFT JOIN stg_products p ON i.product_id = p.product_id
 LEFT JOIN stg_suppliers s ON p.supplier_id = s.supplier_id
-WHERE i.quantity_on_hand <= i.reorder_point"""),
-    "stock_cover_days": with_models("""
+WHERE i.quantity_on_hand <= i.reorder_point""", []),
+    "stock_cover_days": with_parts("""
 SELECT s.product_id, s.available, CAST(coalesce(u.units, 0) AS BIGINT) AS units_30d,
        CASE WHEN coalesce(u.units, 0) > 0
             THEN CAST(s.available AS DOUBLE) / (CAST(u.units AS DOUBLE) / 30.0) END AS cover_days
@@ -99,7 +99,7 @@ FROM (SELECT product_id, CAST(coalesce(sum(quantity_available), 0) AS BIGINT) AS
 LEFT JOIN (SELECT product_id, sum(quantity) AS units FROM completed_lines
            WHERE order_date BETWEEN DATE '2024-12-02' AND DATE '2024-12-31'
            GROUP BY 1) u ON s.product_id = u.product_id""", BASE),
-    "unsold_products_with_stock": with_models("""
+    "unsold_products_with_stock": with_parts("""
 SELECT p.product_id, p.product_name, p.created_at AS product_created_at, i.stock_rows,
        i.on_hand, CAST(coalesce(r.n, 0) AS BIGINT) AS review_count
 FROM stg_products p
@@ -109,8 +109,8 @@ LEFT JOIN (SELECT product_id, count(*) AS n FROM stg_reviews GROUP BY 1) r
        ON p.product_id = r.product_id
 WHERE i.on_hand > 0 AND NOT EXISTS (
     SELECT 1 FROM stg_order_items l JOIN stg_orders o ON l.order_id = o.order_id
-    WHERE l.product_id = p.product_id)"""),
-    "customer_cohort_retention": with_models("""
+    WHERE l.product_id = p.product_id)""", []),
+    "customer_cohort_retention": with_parts("""
 WITH act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m
              FROM fct_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
 coh AS (SELECT customer_id, min(m) AS cohort_month FROM act GROUP BY 1),
@@ -123,7 +123,7 @@ cnt AS (SELECT c.cohort_month,
 SELECT cnt.cohort_month, cnt.month_offset, sz.cohort_size, cnt.active_customers,
        CAST(cnt.active_customers AS DOUBLE) / sz.cohort_size AS retention
 FROM cnt JOIN sz ON cnt.cohort_month = sz.cohort_month""", BASE),
-    "customer_order_gaps": with_models("""
+    "customer_order_gaps": with_parts("""
 SELECT customer_id, order_id, order_date,
        CAST(row_number() OVER w AS INTEGER) AS order_number,
        lag(order_date) OVER w AS previous_order_date,
@@ -131,33 +131,33 @@ SELECT customer_id, order_id, order_date,
            AS days_since_previous
 FROM fct_orders WHERE customer_id IS NOT NULL
 WINDOW w AS (PARTITION BY customer_id ORDER BY order_date ASC NULLS LAST, order_id)""", BASE),
-    "customer_country_revenue": with_models("""
+    "customer_country_revenue": with_parts("""
 SELECT c.country, CAST(year(f.order_date) AS INTEGER) AS year,
        count(DISTINCT f.customer_id) AS customers, count(*) AS orders,
        CAST(sum(f.order_total) AS DECIMAL(18,2)) AS revenue,
        avg(CAST(f.order_total AS DOUBLE)) AS avg_order_value
 FROM fct_orders f JOIN stg_customers c ON f.customer_id = c.customer_id
 WHERE f.order_status = 'completed' GROUP BY 1, 2""", BASE),
-    "customer_segment_summary": with_models("""
+    "customer_segment_summary": with_parts("""
 SELECT customer_segment, revenue_tier, count(*) AS customers,
        CAST(sum(lifetime_revenue) AS DECIMAL(18,2)) AS lifetime_revenue,
        avg(CAST(lifetime_revenue AS DOUBLE)) AS avg_lifetime_revenue,
        avg(CAST(lifetime_orders AS DOUBLE)) AS avg_orders,
        count(*) FILTER (WHERE days_since_last_order <= 90) AS recent_customers
-FROM dim_customers GROUP BY 1, 2""", [FCT_ORDERS_CTE, DIM_CUSTOMERS_CTE]),
-    "monthly_revenue_yoy": with_models("""
+FROM dim_customers GROUP BY 1, 2""", []),
+    "monthly_revenue_yoy": with_parts("""
 SELECT m.month, m.gross_revenue, p.gross_revenue AS prior_year_revenue,
        CASE WHEN p.gross_revenue IS NULL OR p.gross_revenue = 0 THEN NULL
             ELSE CAST(m.gross_revenue - p.gross_revenue AS DOUBLE)
                  / CAST(p.gross_revenue AS DOUBLE) END AS yoy_growth
 FROM monthly_revenue m LEFT JOIN monthly_revenue p
-  ON p.month = CAST(m.month - INTERVAL 12 MONTH AS DATE)""", [FCT_ORDERS_CTE, MONTHLY_REVENUE_CTE]),
-    "daily_sales_by_category": with_models("""
+  ON p.month = CAST(m.month - INTERVAL 12 MONTH AS DATE)""", []),
+    "daily_sales_by_category": with_parts("""
 SELECT order_date AS sale_date, category_id, category_name,
        CAST(sum(line_total) AS DECIMAL(18,2)) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
        count(DISTINCT order_id) AS orders
 FROM completed_lines GROUP BY 1, 2, 3""", BASE),
-    "top_products_by_month": with_models("""
+    "top_products_by_month": with_parts("""
 WITH per AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_id,
                     CAST(sum(line_total) AS DECIMAL(18,2)) AS revenue,
                     CAST(sum(quantity) AS BIGINT) AS units
@@ -168,7 +168,7 @@ rk AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, pr
 SELECT rk.month, CAST(rk.rank AS INTEGER) AS rank, rk.product_id, p.product_name, rk.revenue,
        rk.units
 FROM rk LEFT JOIN stg_products p ON rk.product_id = p.product_id WHERE rk.rank <= 10""", BASE),
-    "discount_impact_by_category": with_models("""
+    "discount_impact_by_category": with_parts("""
 SELECT e.category_id, e.price_type, count(*) AS lines, CAST(sum(e.quantity) AS BIGINT) AS units,
        CAST(sum(e.line_total) AS DECIMAL(18,2)) AS revenue,
        CAST(sum(e.line_margin) AS DECIMAL(18,2)) AS margin,
@@ -178,15 +178,15 @@ SELECT e.category_id, e.price_type, count(*) AS lines, CAST(sum(e.quantity) AS B
                      / CAST(e.current_price AS DOUBLE) END) AS avg_discount
 FROM int_order_items_enriched e JOIN fct_orders f ON e.order_id = f.order_id
 GROUP BY 1, 2""", BASE),
-    "weekly_sales": with_models("""
+    "weekly_sales": with_parts("""
 SELECT CAST(date_trunc('week', sale_date) AS DATE) AS week_start, count(*) AS days,
        CAST(sum(orders_count) AS BIGINT) AS orders,
        CAST(sum(gross_revenue) AS DECIMAL(18,2)) AS gross_revenue,
        CAST(sum(collected_revenue) AS DECIMAL(18,2)) AS collected_revenue,
        CAST(sum(gross_margin) AS DECIMAL(18,2)) AS gross_margin,
        CAST(sum(items_sold) AS BIGINT) AS items_sold
-FROM fct_daily_sales GROUP BY 1""", [FCT_ORDERS_CTE, COMPLETED_DAILY_CTE, FCT_DAILY_SALES_CTE]),
-    "returns_by_category_month": with_models("""
+FROM fct_daily_sales GROUP BY 1""", []),
+    "returns_by_category_month": with_parts("""
 SELECT e.category_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
        CAST(sum(e.quantity) AS BIGINT) AS units,
        CAST(coalesce(sum(CASE WHEN o.order_status = 'returned' THEN e.quantity ELSE 0 END), 0)
@@ -198,11 +198,11 @@ SELECT e.category_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
        CAST(coalesce(sum(CASE WHEN o.order_status = 'returned' THEN e.line_total END), 0)
             AS DECIMAL(18,2)) AS returned_revenue
 FROM int_order_items_enriched e JOIN stg_orders o ON e.order_id = o.order_id
-GROUP BY 1, 2"""),
-    "negative_margin_orders": with_models("""
+GROUP BY 1, 2""", []),
+    "negative_margin_orders": with_parts("""
 SELECT order_id, customer_id, order_status, order_total, total_cost, gross_margin, margin_pct,
        discounted_items FROM fct_orders WHERE gross_margin < 0""", BASE),
-    "category_cooccurrence": with_models("""
+    "category_cooccurrence": with_parts("""
 WITH oc AS (SELECT DISTINCT e.order_id, e.category_id FROM int_order_items_enriched e
             JOIN fct_orders f ON e.order_id = f.order_id WHERE e.category_id IS NOT NULL),
 tot AS (SELECT count(DISTINCT order_id) AS n FROM oc),
@@ -216,7 +216,7 @@ SELECT p.category_a, p.category_b, p.orders,
            / ((CAST(pa.n AS DOUBLE) / tot.n) * (CAST(pb.n AS DOUBLE) / tot.n)) AS lift
 FROM pairs p, tot, per pa, per pb
 WHERE pa.category_id = p.category_a AND pb.category_id = p.category_b""", BASE),
-    "payment_reconciliation": with_models("""
+    "payment_reconciliation": with_parts("""
 SELECT c.order_id, c.order_status, c.order_total, c.amount_paid, c.amount_outstanding,
        CAST(coalesce(s.n, 0) AS BIGINT) AS successful_payments,
        CASE WHEN c.amount_paid = 0 AND c.order_total > 0 THEN 'unpaid'
@@ -225,8 +225,8 @@ SELECT c.order_id, c.order_status, c.order_total, c.amount_paid, c.amount_outsta
 FROM int_customer_orders c
 LEFT JOIN (SELECT order_id, count(*) AS n FROM stg_payments WHERE payment_status = 'success'
            GROUP BY 1) s ON c.order_id = s.order_id
-WHERE c.amount_paid <> c.order_total"""),
-    "payment_method_monthly_mix": with_models("""
+WHERE c.amount_paid <> c.order_total""", []),
+    "payment_method_monthly_mix": with_parts("""
 SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, payment_method AS method,
        count(*) AS attempts, count(*) FILTER (WHERE payment_status = 'success') AS successful,
        count(*) FILTER (WHERE payment_status = 'failed') AS failed,
@@ -234,8 +234,8 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, payment_method AS
             AS DECIMAL(18,2)) AS success_amount,
        CAST(count(*) FILTER (WHERE payment_status = 'failed') AS DOUBLE) / count(*)
            AS failure_rate
-FROM stg_payments WHERE created_at IS NOT NULL GROUP BY 1, 2"""),
-    "payment_retry_recoveries": with_models("""
+FROM stg_payments WHERE created_at IS NOT NULL GROUP BY 1, 2""", []),
+    "payment_retry_recoveries": with_parts("""
 WITH p AS (SELECT * FROM stg_payments WHERE order_id IS NOT NULL AND created_at IS NOT NULL),
 f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
                                 ORDER BY created_at, payment_id) AS k
@@ -248,8 +248,8 @@ r AS (SELECT * FROM (SELECT s.*, row_number() OVER (PARTITION BY s.order_id
 SELECT f.order_id, f.created_at AS failed_at, f.payment_method AS failed_method,
        r.created_at AS recovered_at, r.payment_method AS recovered_method,
        date_diff('microsecond', f.created_at, r.created_at) / 60000000.0 AS minutes_to_recover
-FROM f JOIN r ON f.order_id = r.order_id"""),
-    "order_fulfillment_times": with_models("""
+FROM f JOIN r ON f.order_id = r.order_id""", []),
+    "order_fulfillment_times": with_parts("""
 WITH t AS (SELECT order_id,
                   min(event_timestamp) FILTER (WHERE event_type = 'placed') AS placed_at,
                   min(event_timestamp) FILTER (WHERE event_type = 'shipped') AS shipped_at,
@@ -259,8 +259,8 @@ WITH t AS (SELECT order_id,
 SELECT *, date_diff('microsecond', placed_at, shipped_at) / 3600000000.0 AS hours_to_ship,
        date_diff('microsecond', shipped_at, delivered_at) / 3600000000.0 AS hours_to_deliver,
        date_diff('microsecond', placed_at, delivered_at) / 3600000000.0 AS hours_total
-FROM t"""),
-    "order_lifecycle_funnel": with_models("""
+FROM t""", []),
+    "order_lifecycle_funnel": with_parts("""
 WITH ev AS (SELECT DISTINCT CAST(date_trunc('month', o.order_date) AS DATE) AS month,
                    e.order_id, e.event_type
             FROM stg_order_events e JOIN stg_orders o ON e.order_id = o.order_id),
@@ -269,17 +269,17 @@ SELECT ev.month, ev.event_type, count(*) AS orders, CAST(count(*) AS DOUBLE) / m
 FROM ev JOIN tot ON ev.month IS NOT DISTINCT FROM tot.month
 WHERE ev.event_type IN ('placed','confirmed','processing','shipped','out_for_delivery',
                         'delivered','cancelled','refunded')
-GROUP BY 1, 2"""),
-    "event_sequence_anomalies": with_models("""
-WITH f AS (""" + FCT_ORDER_EVENTS_SELECT.format(events="stg_order_events") + """),
+GROUP BY 1, 2""", []),
+    "event_sequence_anomalies": with_parts("""
+WITH f AS (SELECT * FROM fct_order_events),
 g AS (SELECT *, CASE previous_event_type WHEN 'placed' THEN 1 WHEN 'confirmed' THEN 2
                  WHEN 'processing' THEN 3 WHEN 'shipped' THEN 4 WHEN 'out_for_delivery' THEN 5
                  WHEN 'delivered' THEN 6 WHEN 'cancelled' THEN -1 WHEN 'refunded' THEN -2
                  ELSE 0 END AS prev_seq FROM f)
 SELECT event_id, order_id, event_type, event_timestamp, previous_event_type,
        previous_event_timestamp
-FROM g WHERE event_sequence > 0 AND prev_seq > 0 AND event_sequence < prev_seq"""),
-    "order_status_event_mismatch": with_models("""
+FROM g WHERE event_sequence > 0 AND prev_seq > 0 AND event_sequence < prev_seq""", []),
+    "order_status_event_mismatch": with_parts("""
 WITH ev AS (SELECT * FROM (SELECT e.*, row_number() OVER (PARTITION BY e.order_id
                            ORDER BY e.event_timestamp DESC, e.event_id DESC) AS k
                            FROM stg_order_events e
@@ -291,8 +291,8 @@ x AS (SELECT o.order_id, o.order_status, ev.event_type AS latest_event_type,
              CASE ev.event_type WHEN 'delivered' THEN 'completed' WHEN 'refunded' THEN 'returned'
                   WHEN 'cancelled' THEN 'cancelled' ELSE 'processing' END AS expected_status
       FROM stg_orders o JOIN ev ON o.order_id = ev.order_id)
-SELECT * FROM x WHERE order_status IS DISTINCT FROM expected_status"""),
-    "review_verification_audit": with_models("""
+SELECT * FROM x WHERE order_status IS DISTINCT FROM expected_status""", []),
+    "review_verification_audit": with_parts("""
 WITH fp AS (SELECT o.customer_id, i.product_id, min(o.order_date) AS first_date
             FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id GROUP BY 1, 2),
 x AS (SELECT r.review_id, r.customer_id, r.product_id, r.is_verified_purchase,
@@ -301,15 +301,15 @@ x AS (SELECT r.review_id, r.customer_id, r.product_id, r.is_verified_purchase,
       AND r.product_id = fp.product_id WHERE r.is_verified_purchase IS NOT NULL)
 SELECT *, CASE WHEN is_verified_purchase THEN 'verified_without_purchase'
                ELSE 'purchase_not_verified' END AS issue
-FROM x WHERE is_verified_purchase <> has_purchase"""),
-    "review_rating_trend_monthly": with_models("""
+FROM x WHERE is_verified_purchase <> has_purchase""", []),
+    "review_rating_trend_monthly": with_parts("""
 SELECT product_id, CAST(date_trunc('month', reviewed_at) AS DATE) AS month, count(*) AS reviews,
        count(rating) AS rated, avg(CAST(rating AS DOUBLE)) AS avg_rating,
        CASE WHEN count(rating) = 0 THEN NULL
             ELSE CAST(count(*) FILTER (WHERE rating >= 4) AS DOUBLE) / count(rating) END
            AS positive_share
-FROM stg_reviews WHERE reviewed_at IS NOT NULL GROUP BY 1, 2"""),
-    "review_sentiment_by_category": with_models("""
+FROM stg_reviews WHERE reviewed_at IS NOT NULL GROUP BY 1, 2""", []),
+    "review_sentiment_by_category": with_parts("""
 WITH f AS (SELECT r.rating, r.is_verified_purchase, c.category_name AS product_category,
                   CASE WHEN r.rating >= 4 THEN 'positive' WHEN r.rating = 3 THEN 'neutral'
                        ELSE 'negative' END AS sentiment
@@ -320,7 +320,7 @@ g AS (SELECT product_category, sentiment, count(*) AS reviews,
              count(*) FILTER (WHERE is_verified_purchase) AS verified
       FROM f GROUP BY 1, 2)
 SELECT *, CAST(reviews AS DOUBLE) / sum(reviews) OVER (PARTITION BY product_category) AS share
-FROM g"""),
+FROM g""", []),
 }
 
 ANALYTICS_KEYS = {

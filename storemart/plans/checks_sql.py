@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from storemart.plans.marts_sql import FCT_ORDERS_CTE
-from storemart.plans.staging_sql import with_models
 
 _IDS = ("categories", "suppliers", "products", "customers", "shop_orders", "order_items",
         "payments", "inventory", "reviews", "order_events")
@@ -79,8 +77,7 @@ SELECT id AS order_id, status AS order_status, CAST(NULL AS VARCHAR) AS payment_
 FROM shop_orders o WHERE status = 'completed'
 AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.order_id = o.id AND p.status = 'success')"""
 
-DQ_NEGATIVE_TOTALS_SQL = with_models(
-    "SELECT order_id, order_total FROM fct_orders WHERE order_total < 0", [FCT_ORDERS_CTE])
+DQ_NEGATIVE_TOTALS_SQL = "SELECT order_id, order_total FROM fct_orders WHERE order_total < 0"
 
 _FRESH = (("categories", "created_at"), ("suppliers", "created_at"), ("products", "created_at"),
           ("customers", "created_at"), ("shop_orders", "created_at"), ("payments", "created_at"),

@@ -3,11 +3,9 @@ ahead, 56-day recent rate, 364-day weekday factors shrunk by 2)."""
 
 from __future__ import annotations
 
-from storemart.plans.analytics_sql import COMPLETED_LINES_CTE
-from storemart.plans.marts_sql import FCT_ORDERS_CTE
-from storemart.plans.staging_sql import with_models
+from storemart.plans.analytics_sql import COMPLETED_LINES_CTE, with_parts
 
-PRODUCT_DEMAND_FORECAST_SQL = with_models("""
+PRODUCT_DEMAND_FORECAST_SQL = with_parts("""
 WITH daily AS (
     SELECT product_id, order_date AS day, greatest(sum(quantity), 0) AS units FROM completed_lines
     WHERE product_id IS NOT NULL AND order_date < DATE '2025-01-01'
@@ -29,4 +27,4 @@ SELECT d.product_id, d.forecast_date, d.recent_daily_units,
                                        2.0 / (d.mean_weekday_units + 2.0)) AS forecast_units
 FROM days d LEFT JOIN wd w
   ON d.product_id = w.product_id AND dayofweek(d.forecast_date) = w.weekday""",
-                                          [FCT_ORDERS_CTE, COMPLETED_LINES_CTE])
+                                          [COMPLETED_LINES_CTE])

@@ -23,3 +23,10 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def small_shop():
+    """Folder with the tables of a small shop of edge cases."""
+    from test_small_tables import write_small_shop
+    return write_small_shop()

@@ -9,6 +9,10 @@ import os
 
 import duckdb
 
+from storemart import jobs
+from storemart.oracles import SQL_MODELS
+from storemart.session import new_work_dir
+
 SHOP_TABLES = ("categories", "suppliers", "products", "customers", "shop_orders", "order_items",
                "payments", "inventory", "reviews", "order_events", "payment_methods",
                "order_statuses")
@@ -23,11 +27,16 @@ def folder(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
-def duck_for(path: str) -> duckdb.DuckDBPyConnection:
+def duck_for(path: str, spark) -> duckdb.DuckDBPyConnection:
+    """Views of the raw tables and of the models that reports are stated over."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in SHOP_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+    models = new_work_dir(spark, "models")
+    for name in SQL_MODELS:
+        getattr(jobs, name)(spark, path).write.parquet(f"{models}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{models}/{name}/*.parquet')")
     return con
 
 

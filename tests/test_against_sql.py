@@ -7,30 +7,30 @@ import pytest
 
 from shop_testing import compare, duck_for, folder
 from storemart import jobs
-from storemart.oracles import ORACLE_KEYS, ORACLE_SQL
+from storemart.oracles import REPORT_KEYS, REPORT_SQL
 
 
 
 @pytest.fixture(scope="module")
-def duck_regular():
-    return duck_for(folder("sf0.01"))
+def duck_regular(spark):
+    return duck_for(folder("sf0.01"), spark)
 
 
 @pytest.fixture(scope="module")
-def duck_odd():
-    return duck_for(folder("odd"))
+def duck_odd(spark):
+    return duck_for(folder("odd"), spark)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_query_matches_sql(spark, duck_regular, name):
     df = getattr(jobs, name)(spark, folder("sf0.01"))
-    assert compare(df, duck_regular, ORACLE_SQL[name], ORACLE_KEYS[name]) >= 0
+    assert compare(df, duck_regular, REPORT_SQL[name], REPORT_KEYS[name]) >= 0
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_query_matches_sql_on_odd_rows(spark, duck_odd, name):
     df = getattr(jobs, name)(spark, folder("odd"))
-    assert compare(df, duck_odd, ORACLE_SQL[name], ORACLE_KEYS[name]) >= 0
+    assert compare(df, duck_odd, REPORT_SQL[name], REPORT_KEYS[name]) >= 0
 
 
 def test_suite_reports_all_declared_tests(spark, duck_regular):

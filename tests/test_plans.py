@@ -7,7 +7,7 @@ import pytest
 
 from shop_testing import folder
 from storemart import jobs
-from storemart.oracles import ORACLE_SQL
+from storemart.oracles import REPORT_SQL
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -17,7 +17,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_no_pairs_and_no_python(spark, name):
     plan = _plan(getattr(jobs, name)(spark, folder("sf0.001")))
     for op in FORBIDDEN:

@@ -14,7 +14,7 @@ import pytest
 
 from shop_testing import compare, duck_for
 from storemart import jobs
-from storemart.oracles import ORACLE_KEYS, ORACLE_SQL
+from storemart.oracles import REPORT_KEYS, REPORT_SQL
 from storemart.sources.schemas import RAW_SCHEMAS, SEED_SCHEMAS
 
 TS = dt.datetime
@@ -144,8 +144,8 @@ STATUSES = [("processing", "Processing", True, False), ("completed", "Completed"
             ("returned", "Returned", False, True), ("cancelled", "Cancelled", False, True)]
 
 
-@pytest.fixture(scope="module")
-def small_shop():
+def write_small_shop() -> str:
+    """Store the shop's tables in a new folder."""
     folder = tempfile.mkdtemp(prefix="small-shop-")
     for name, rows in (("categories", CATEGORIES), ("suppliers", SUPPLIERS),
                        ("products", PRODUCTS), ("customers", CUSTOMERS),
@@ -159,14 +159,14 @@ def small_shop():
 
 
 @pytest.fixture(scope="module")
-def small_duck(small_shop):
-    return duck_for(small_shop)
+def small_duck(spark, small_shop):
+    return duck_for(small_shop, spark)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_query_matches_sql_on_small_shop(spark, small_shop, small_duck, name):
     df = getattr(jobs, name)(spark, small_shop)
-    compare(df, small_duck, ORACLE_SQL[name], ORACLE_KEYS[name])
+    compare(df, small_duck, REPORT_SQL[name], REPORT_KEYS[name])
 
 
 def test_small_shop_spot_values(spark, small_shop):
