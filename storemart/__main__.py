@@ -1,10 +1,12 @@
 """Run one storemart job from the command line.
 
-    python -m storemart JOB FOLDER [--out PATH] [--show N]
+    python -m storemart JOB FOLDER [--set NAME=VALUE]... [--out PATH] [--show N]
 
 JOB is any job in ``storemart.jobs`` (``python -m storemart --list`` prints
 them); FOLDER holds the raw tables as ``{table}.parquet``.  The result is
-written as Parquet to PATH, or its first rows are printed.
+written as Parquet to PATH, or its first rows are printed.  --set gives a run
+parameter of the job: min_order_amount, spine_start, spine_end, as_of, or for
+refresh_marts the warehouse whose marts it replaces.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a run parameter")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: cluster manager")
@@ -48,7 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     spark = build_session(args.master)
-    result = registry[args.job](spark, args.folder)
+    params = dict(item.split("=", 1) for item in args.set)
+    if "min_order_amount" in params:
+        params["min_order_amount"] = float(params["min_order_amount"])
+    result = registry[args.job](spark, args.folder, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

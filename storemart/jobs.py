@@ -3,6 +3,9 @@ raw tables (``{folder}/{table}.parquet``) and returns a lazy DataFrame.
 
 Jobs that store tables write them under the session's shared folder
 (``spark.checkpoint.dir``), each run into a fresh sub-folder.
+
+``params`` of a job are the run parameters of :class:`ShopModels`: min_order_amount,
+spine_start, spine_end and as_of.
 """
 
 from __future__ import annotations
@@ -14,9 +17,12 @@ from pyspark.sql import functions as F
 
 from storemart.operators.calendar import dim_dates as calendar
 from storemart.plans import analytics, checks
-from storemart.plans.forecast import forecast_daily_units
-from storemart.plans.models import ShopModels
+from storemart.plans.forecast import forecast_accuracy, forecast_daily_units
+from storemart.plans.backlog import daily_order_backlog as run_backlog
+from storemart.plans.customer_master import customer_master as run_customer_master
+from storemart.plans.models import MART_NAMES, SHARED_INPUTS, ShopModels
 from storemart.plans.refresh import refresh_marts as run_refresh
+from storemart.plans.revenue_bridge import revenue_bridge as run_revenue_bridge
 from storemart.plans.sentiment import score_reviews
 from storemart.session import new_work_dir, shared_dir
 from storemart.sources.ingest import ingest_raw_tables as run_ingest
@@ -54,54 +60,54 @@ stg_order_events = _staging_job("stg_order_events")
 
 # Intermediate models and marts ----------------------------------------------
 
-def int_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
+def int_customer_orders(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Every order with its line totals reconciled against successful payments."""
-    return models(spark, folder).int_customer_orders
+    return models(spark, folder, **params).int_customer_orders
 
 
-def int_order_items_enriched(spark: SparkSession, folder: str) -> DataFrame:
+def int_order_items_enriched(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Every order line with product, category, cost, margin and price class."""
-    return models(spark, folder).int_order_items_enriched
+    return models(spark, folder, **params).int_order_items_enriched
 
 
-def int_product_performance(spark: SparkSession, folder: str) -> DataFrame:
+def int_product_performance(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Sales, review and stock metrics for every product sold at least once."""
-    return models(spark, folder).int_product_performance
+    return models(spark, folder, **params).int_product_performance
 
 
-def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+def fct_orders(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Order fact for orders whose total reaches the minimum of 10."""
-    return models(spark, folder).fct_orders
+    return models(spark, folder, **params).fct_orders
 
 
-def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+def dim_customers(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Customer dimension with lifetime value, segment, tier and recency."""
-    return models(spark, folder).dim_customers
+    return models(spark, folder, **params).dim_customers
 
 
-def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+def dim_products(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Product dimension with category, supplier, sales, ratings and stock."""
-    return models(spark, folder).dim_products
+    return models(spark, folder, **params).dim_products
 
 
-def fct_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def fct_reviews(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Review fact with sentiment, promoter class, length class and purchase gap."""
-    return models(spark, folder).fct_reviews
+    return models(spark, folder, **params).fct_reviews
 
 
-def fct_order_events(spark: SparkSession, folder: str) -> DataFrame:
+def fct_order_events(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Full build of the order-event fact."""
-    return models(spark, folder).fct_order_events
+    return models(spark, folder, **params).fct_order_events
 
 
-def fct_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def fct_daily_sales(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Daily completed sales on the 2024 calendar spine, with rolling figures."""
-    return models(spark, folder).fct_daily_sales
+    return models(spark, folder, **params).fct_daily_sales
 
 
-def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Monthly revenue and margin of completed orders, in month order."""
-    return models(spark, folder).monthly_revenue
+    return models(spark, folder, **params).monthly_revenue
 
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +170,7 @@ def dq_accepted_range(spark: SparkSession, folder: str) -> DataFrame:
 def dq_completed_without_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Completed orders without a successful payment."""
     m = models(spark, folder)
-    return checks.completed_without_payment(m.stg_orders, m.stg_payments)
+    return checks.completed_without_payment(m.stg_orders, m.payments_with("order_id", "payment_status"))
 
 
 def dq_negative_totals(spark: SparkSession, folder: str,
@@ -185,18 +191,19 @@ def dq_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All declared data tests over the raw tables, staging models and marts.
-    The order fact, which five marts and their tests read, is built once."""
+    The tests read stored marts, so that none is built twice."""
     m = models(spark, folder)
-    m.materialize("fct_orders")
+    m.materialize(*SHARED_INPUTS, "fct_orders", *(name for name in MART_NAMES if name != "fct_orders"))
     return checks.run_suite(checks.suite_tables(m.raw, m))
 
 
 # Pipelines ------------------------------------------------------------------------
 
-def refresh_marts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def refresh_marts(spark: SparkSession, folder: str, warehouse: str | None = None, **params) -> DataFrame:
     """Nightly full build: replaces each mart stored in ``warehouse`` and returns the
     rows stored per mart.  Without a warehouse, ``marts`` in the shared folder is used."""
-    return run_refresh(spark, models(spark, folder), warehouse or os.path.join(shared_dir(spark), "marts"))
+    return run_refresh(spark, models(spark, folder, **params),
+                       warehouse or os.path.join(shared_dir(spark), "marts"))
 
 
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,16 +211,37 @@ def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     return run_ingest(spark, folder, new_work_dir(spark, "raw"))
 
 
-def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def product_demand_forecast(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Four-week daily unit forecast per product from completed orders."""
-    return forecast_daily_units(models(spark, folder).completed_order_lines)
+    return forecast_daily_units(models(spark, folder, **params).completed_order_lines)
+
+
+def product_demand_forecast_accuracy(spark: SparkSession, folder: str, cut: str = "2024-12-01",
+                                     **params) -> DataFrame:
+    """Weekly error of the unit forecast made at ``cut``, against a flat daily rate."""
+    return forecast_accuracy(models(spark, folder, **params).completed_order_lines, cut)
+
+
+def revenue_bridge(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """How the value of all order lines shrinks to the reported revenue, by reason."""
+    return run_revenue_bridge(models(spark, folder, **params))
+
+
+def customer_master(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """One record per person, over all accounts with the same email address."""
+    return run_customer_master(models(spark, folder, **params))
+
+
+def daily_order_backlog(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """Orders standing in each open stage at the end of every calendar day."""
+    return run_backlog(models(spark, folder, **params))
 
 
 # Analytics ------------------------------------------------------------------------
 
 def _analytics_job(name: str):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return getattr(analytics, name)(models(spark, folder))
+    def job(spark: SparkSession, folder: str, **params) -> DataFrame:
+        return getattr(analytics, name)(models(spark, folder, **params))
     job.__name__ = name
     job.__doc__ = f"Run the ``{name}`` report over the tables in ``folder``."
     return job

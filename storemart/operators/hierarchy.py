@@ -9,7 +9,8 @@ which keeps the plan short and lets a lost executor recompute only one
 round.
 
 Chains that never reach a root (cycles) are recognised once a node has
-followed more links than there are nodes.
+followed more links than there are nodes.  Ids are therefore followed first,
+and paths of labels are built only for chains that end.
 """
 
 from __future__ import annotations
@@ -33,14 +34,26 @@ def resolve_ancestry(nodes: DataFrame, node: str = "id", parent: str = "parent_i
     cycle get NULL root, depth and path, and ``broken`` true.
     """
     base = nodes.select(F.col(node).alias("node_id"), F.col(parent).alias("parent_id"),
-                        F.col(label).cast("string").alias("label"))
+                        F.coalesce(F.col(label).cast("string"), F.lit("")).alias("label"))
+    ids = _follow(base.withColumn("label", F.lit(None).cast("string")), separator)
+    caught = ids.where(F.col("status") == CYCLE)
+    ended = _follow(base.join(caught.select("node_id"), "node_id", "left_anti"), separator)
+    return ended.unionByName(caught).select(
+        "node_id",
+        F.when(F.col("status") != CYCLE, F.col("top_id")).cast("bigint").alias("root_id"),
+        F.when(F.col("status") != CYCLE, F.col("depth")).cast("int").alias("depth"),
+        "path", F.col("status").isin(BROKEN, CYCLE).alias("broken"))
+
+
+def _follow(base: DataFrame, separator: str) -> DataFrame:
+    """State of every node once no chain is open.  Without labels, paths stay NULL."""
     total = base.count()
     known = base.select(F.col("node_id").alias("next_id"), F.lit(True).alias("next_known"))
     state = (base.join(known, F.col("parent_id") == F.col("next_id"), "left")
              .select(
                  "node_id",
                  F.col("node_id").alias("top_id"),
-                 F.coalesce(F.col("label"), F.lit("")).alias("path"),
+                 F.col("label").alias("path"),
                  F.lit(0).alias("depth"),
                  F.col("parent_id").alias("next_id"),
                  F.when(F.col("parent_id").isNull(), F.lit(ROOT))
@@ -72,12 +85,4 @@ def resolve_ancestry(nodes: DataFrame, node: str = "id", parent: str = "parent_i
              .otherwise(F.col("status")).alias("status"),
         )
         state = stash(state, "ancestry")
-
-    cyclic = F.col("status") == CYCLE
-    return state.select(
-        "node_id",
-        F.when(cyclic, F.lit(None)).otherwise(F.col("top_id")).cast("bigint").alias("root_id"),
-        F.when(cyclic, F.lit(None)).otherwise(F.col("depth")).cast("int").alias("depth"),
-        F.when(cyclic, F.lit(None)).otherwise(F.col("path")).cast("string").alias("path"),
-        F.col("status").isin(BROKEN, CYCLE).alias("broken"),
-    )
+    return state

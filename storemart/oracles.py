@@ -7,12 +7,10 @@ from __future__ import annotations
 
 from storemart.plans.analytics_sql import ANALYTICS_KEYS, ANALYTICS_SQL
 from storemart.plans.checks_sql import CHECKS_KEYS, CHECKS_SQL
-from storemart.plans.forecast_sql import PRODUCT_DEMAND_FORECAST_SQL
 from storemart.plans.staging import STAGING_MODELS
 
 RAW_SQL: dict[str, str] = {name: sql for name, sql in CHECKS_SQL.items() if name != "dq_negative_totals"}
-MODEL_SQL: dict[str, str] = {**ANALYTICS_SQL, "dq_negative_totals": CHECKS_SQL["dq_negative_totals"],
-                             "product_demand_forecast": PRODUCT_DEMAND_FORECAST_SQL}
+MODEL_SQL: dict[str, str] = {**ANALYTICS_SQL, "dq_negative_totals": CHECKS_SQL["dq_negative_totals"]}
 REPORT_SQL: dict[str, str] = {**RAW_SQL, **MODEL_SQL}
 SQL_MODELS = [*STAGING_MODELS, "int_order_items_enriched", "int_customer_orders", "int_product_performance",
               "fct_orders", "dim_customers", "fct_order_events", "fct_daily_sales", "monthly_revenue"]
@@ -20,5 +18,4 @@ SQL_MODELS = [*STAGING_MODELS, "int_order_items_enriched", "int_customer_orders"
 REPORT_KEYS: dict[str, list[str]] = {
     **CHECKS_KEYS,
     **ANALYTICS_KEYS,
-    "product_demand_forecast": ["product_id", "forecast_date"],
 }

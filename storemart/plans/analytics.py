@@ -27,13 +27,15 @@ from storemart.functions.macros import (
 )
 from storemart.operators.hierarchy import resolve_ancestry
 from storemart.operators.windows import ordered_previous
+from storemart.plans.customer_master import normalized_email
 from storemart.plans.intermediate import (
+    PAYMENT_SUMMARY_INPUT,
     _reconcile,
     lines_with_status,
     order_line_metrics,
     order_payment_metrics,
 )
-from storemart.plans.marts import first_purchases
+from storemart.plans.marts import completed_orders, first_purchases
 from storemart.session import stash
 
 def _zero_money():
@@ -192,7 +194,7 @@ def customer_cohort_retention(m) -> DataFrame:
     customer with thousands of orders contributes a handful of rows.  Orders
     without a date belong to no month and are left out.
     """
-    active = (m.fct_orders.where(F.col("customer_id").isNotNull()
+    active = (m.order_values.where(F.col("customer_id").isNotNull()
                                  & F.col("order_date").isNotNull())
               .select("customer_id", month_start("order_date").alias("order_month"))
               .distinct())
@@ -212,7 +214,7 @@ def customer_order_gaps(m) -> DataFrame:
     """Each stored order of a known customer with its sequence number and the
     days since that customer's previous order; orders without a date come
     last."""
-    known = m.fct_orders.where(F.col("customer_id").isNotNull()).select(
+    known = m.order_values.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "order_id", "order_date")
     ranked = ordered_previous(known, "customer_id", [("order_date", True), ("order_id", False)],
                               ["order_date"], number="order_number")
@@ -225,7 +227,7 @@ def customer_order_gaps(m) -> DataFrame:
 def customer_country_revenue(m) -> DataFrame:
     """Yearly completed-order revenue, orders and customers per customer country."""
     cust = m.stg_customers.select("customer_id", "country")
-    return (m.fct_orders.where(F.col("order_status") == "completed")
+    return (m.order_values.where(F.col("order_status") == "completed")
             .join(cust, "customer_id")
             .groupBy("country", F.year("order_date").alias("year")).agg(
                 F.count_distinct("customer_id").alias("customers"),
@@ -237,8 +239,7 @@ def customer_country_revenue(m) -> DataFrame:
 def customer_email_duplicates(m) -> DataFrame:
     """Accounts sharing an email once case and surrounding white space are
     ignored.  The id list is bounded by the accounts sharing one address."""
-    norm = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    return (m.stg_customers.select("customer_id", "email", norm.alias("normalized_email"))
+    return (m.stg_customers.select("customer_id", "email", normalized_email("email").alias("normalized_email"))
             .where(F.col("normalized_email").isNotNull() & (F.col("normalized_email") != ""))
             .groupBy("normalized_email").agg(
                 F.count(F.lit(1)).alias("accounts"),
@@ -262,7 +263,8 @@ def customer_segment_summary(m) -> DataFrame:
 
 def monthly_revenue_yoy(m) -> DataFrame:
     """Each month's completed revenue against the same month a year earlier."""
-    cur = m.monthly_revenue.select("month", "gross_revenue")
+    cur = (completed_orders(m.order_values).groupBy(month_start("order_date").alias("month"))
+           .agg(money_sum("order_total").alias("gross_revenue")))
     prior = cur.select(F.add_months("month", 12).alias("month"),
                        F.col("gross_revenue").alias("prior_year_revenue"))
     p = F.col("prior_year_revenue")
@@ -300,11 +302,10 @@ def top_products_by_month(m, k: int = 10) -> DataFrame:
 def discount_impact_by_category(m) -> DataFrame:
     """Revenue, margin and mean discount by price class within each category,
     over lines of stored orders of any status."""
-    lines = m.int_order_items_enriched.join(m.fct_orders.select("order_id"), "order_id")
     cp, up = F.col("current_price"), F.col("unit_price")
     discount = F.when(cp.isNotNull() & up.isNotNull() & (cp > 0),
                       (cp - up).cast("double") / cp.cast("double"))
-    return lines.groupBy("category_id", "price_type").agg(
+    return m.stored_order_lines.groupBy("category_id", "price_type").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("bigint").alias("units"),
         money_sum("line_total").alias("revenue"),
@@ -355,8 +356,7 @@ def category_cooccurrence(m) -> DataFrame:
     basket (never per order), each weighted by its order count.  A basket
     holds at most as many categories as the catalogue has.
     """
-    baskets = (m.int_order_items_enriched.where(F.col("category_id").isNotNull())
-               .join(m.fct_orders.select("order_id"), "order_id")
+    baskets = (m.stored_order_lines.where(F.col("category_id").isNotNull())
                .groupBy("order_id").agg(F.sort_array(F.collect_set("category_id"))
                                         .alias("basket"))
                .groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
@@ -387,7 +387,7 @@ def category_cooccurrence(m) -> DataFrame:
 def approx_daily_unique_customers(m, lg_config_k: int = 12) -> DataFrame:
     """Distinct customers per day of completed orders, estimated with a
     mergeable HyperLogLog sketch (about 1.6% error at the default size)."""
-    return (m.fct_orders.where(F.col("order_status") == "completed")
+    return (m.order_values.where(F.col("order_status") == "completed")
             .groupBy(F.col("order_date").alias("sale_date"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
@@ -397,7 +397,7 @@ def approx_daily_unique_customers(m, lg_config_k: int = 12) -> DataFrame:
 def daily_customer_sketches(m, lg_config_k: int = 12) -> DataFrame:
     """Per day, the binary HyperLogLog sketch of completed-order customers;
     ``hll_union_agg`` merges days into weeks or months without rescanning."""
-    return (m.fct_orders.where(F.col("order_status") == "completed")
+    return (m.order_values.where(F.col("order_status") == "completed")
             .groupBy(F.col("order_date").alias("sale_date"))
             .agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("customer_sketch")))
 
@@ -406,7 +406,7 @@ def order_value_quantiles_monthly(m, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile order value per month of
     completed orders (rank error about n / ``accuracy``)."""
     q = F.percentile_approx("order_total", [0.5, 0.9, 0.99], accuracy)
-    return (m.fct_orders.where(F.col("order_status") == "completed")
+    return (m.order_values.where(F.col("order_status") == "completed")
             .groupBy(month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
             .select("month", "orders",
@@ -420,7 +420,7 @@ def order_value_quantiles_monthly(m, accuracy: int = 10000) -> DataFrame:
 def payment_reconciliation(m) -> DataFrame:
     """Orders whose successful payments differ from their line total, classed
     as unpaid, partial or overpaid."""
-    paid = order_payment_metrics(m.stg_payments).select(
+    paid = order_payment_metrics(m.payments_with(*PAYMENT_SUMMARY_INPUT)).select(
         "order_id", "amount_paid", "successful_payments")
     rec = _reconcile(m.stg_orders, order_line_metrics(m.stg_order_items), paid,
                      extra_paid_cols=("successful_payments",))
@@ -438,7 +438,7 @@ def payment_method_monthly_mix(m) -> DataFrame:
     """Monthly attempts, successes, failures and collected amount per method."""
     ok = F.col("payment_status") == "success"
     failed = F.count_if(F.col("payment_status") == "failed")
-    return (m.stg_payments.where(F.col("created_at").isNotNull())
+    return (m.payments_with("payment_method", "payment_status", "amount", "created_at").where(F.col("created_at").isNotNull())
             .groupBy(month_start("created_at").alias("month"),
                      F.col("payment_method").alias("method"))
             .agg(F.count(F.lit(1)).alias("attempts"),
@@ -452,13 +452,14 @@ def payment_method_monthly_mix(m) -> DataFrame:
 def payment_retry_recoveries(m) -> DataFrame:
     """Orders whose first failed payment was followed by a successful one,
     with the minutes it took to recover."""
-    pay = m.stg_payments.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
+    pay = (m.payments_with("order_id", "payment_method", "payment_status", "created_at")
+           .where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
+                  & F.col("payment_status").isin("failed", "success")))
     attempt = F.struct("created_at", "payment_id", "payment_method")
-    first_failed = (pay.where(F.col("payment_status") == "failed")
-                    .groupBy("order_id").agg(F.min(attempt).alias("f")))
-    recovered = (pay.where(F.col("payment_status") == "success")
-                 .join(first_failed, "order_id")
-                 .where(F.col("created_at") > F.col("f.created_at"))
+    first_failed = F.min(F.when(F.col("payment_status") == "failed", attempt))
+    recovered = (pay.withColumn("f", first_failed.over(Window.partitionBy("order_id")))
+                 .where((F.col("payment_status") == "success")
+                        & (F.col("created_at") > F.col("f.created_at")))
                  .groupBy("order_id").agg(F.min(attempt).alias("r"), F.first("f").alias("f")))
     return recovered.select(
         "order_id",
@@ -475,8 +476,8 @@ def payment_retry_recoveries(m) -> DataFrame:
 def order_fulfillment_times(m) -> DataFrame:
     """Per order, hours from placement to shipping, shipping to delivery and
     placement to delivery, from the earliest event of each type."""
-    ev = m.stg_order_events.where(F.col("order_id").isNotNull()
-                                  & F.col("event_timestamp").isNotNull())
+    ev = m.events_with("order_id", "event_type", "event_timestamp").where(
+        F.col("order_id").isNotNull() & F.col("event_timestamp").isNotNull())
     t = F.col("event_type")
 
     def first_of(kind: str):
@@ -494,7 +495,7 @@ def order_fulfillment_times(m) -> DataFrame:
 def order_lifecycle_funnel(m) -> DataFrame:
     """Per order month, how many orders reached each lifecycle stage, and
     their share of the month's orders with any event."""
-    reached = (m.stg_order_events.select("order_id", "event_type")
+    reached = (m.events_with("order_id", "event_type")
                .join(m.stg_orders.select("order_id", month_start("order_date").alias("month")),
                      "order_id")
                .select("month", "order_id", "event_type").distinct())
@@ -511,10 +512,11 @@ def event_sequence_anomalies(m) -> DataFrame:
     """Lifecycle events that step backwards within an order, such as a
     shipment after a delivery.  Unknown types, cancellations and refunds are
     never anomalies."""
-    ev = m.fct_order_events
-    prev_seq = event_sequence("previous_event_type")
-    return (ev.where((F.col("event_sequence") > 0) & (prev_seq > 0)
-                     & (F.col("event_sequence") < prev_seq))
+    ev = ordered_previous(m.events_with("order_id", "event_type", "event_timestamp"), "order_id",
+                          [("event_timestamp", True), ("event_id", False)],
+                          ["event_type", "event_timestamp"])
+    seq, prev_seq = event_sequence("event_type"), event_sequence("previous_event_type")
+    return (ev.where((seq > 0) & (prev_seq > 0) & (seq < prev_seq))
             .select("event_id", "order_id", "event_type", "event_timestamp",
                     "previous_event_type", "previous_event_timestamp"))
 
@@ -526,7 +528,7 @@ EXPECTED_STATUS = {"delivered": "completed", "refunded": "returned", "cancelled"
 def order_status_event_mismatch(m) -> DataFrame:
     """Orders whose stored status contradicts their latest lifecycle event
     (greatest time, then greatest id)."""
-    latest = (m.stg_order_events
+    latest = (m.events_with("order_id", "event_type", "event_timestamp")
               .where(F.col("event_timestamp").isNotNull()
                      & F.col("event_type").isin(*LIFECYCLE_EVENT_TYPES))
               .groupBy("order_id")

@@ -24,6 +24,7 @@ from storemart.operators.quality import (
     relationship_violations,
     unique_violations,
 )
+from storemart.plans.intermediate import PAYMENT_SUMMARY_INPUT
 from storemart.plans.marts import fct_orders as build_fct_orders
 from storemart.sources.raw import RawTables
 from storemart.sources.schemas import RAW_TABLES, TABLES_WITH_REPEATS
@@ -420,5 +421,6 @@ def suite_tables(raw: RawTables, models) -> dict[str, DataFrame]:
 def negative_totals_report(models, min_order_amount: float) -> DataFrame:
     """Orders with a negative total in the order fact built with the given minimum."""
     fact = build_fct_orders(models.stg_orders, models.int_order_items_enriched,
-                            models.stg_payments, models.payment_methods, min_order_amount)
+                            models.payments_with(*PAYMENT_SUMMARY_INPUT), models.payment_methods,
+                            min_order_amount)
     return negative_order_totals(fact)

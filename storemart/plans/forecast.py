@@ -1,14 +1,8 @@
-"""Daily unit forecast per product from completed-order history.
+"""Daily unit forecast per product from completed-order history, and its accuracy.
 
-A seasonal-rate model that needs only aggregations: the recent daily rate
-of each product (mean units per day over the last ``recent_days``) times a
-day-of-week factor learned over the last ``season_days`` (the product's
-units on that weekday relative to its average weekday, shrunk towards 1 so
-that sparse products stay flat).  Days without sales count as zero.
-
-Everything is grouped per product, and the horizon is generated per product
-with ``sequence``, so the work is spread over products with no global sort
-and no cross join.
+The forecast is a product's mean daily rate over a year, days without sales
+included.  Most products sell on few days: rates of recent weeks and weekday
+factors, of the product or of the whole shop, made the error larger.
 """
 
 from __future__ import annotations
@@ -23,47 +17,50 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def product_daily_units(completed_lines: DataFrame) -> DataFrame:
-    """Units per product and order date (only days with sales).  A day on which
-    more came back than was sold counts as 0."""
-    return (completed_lines.where(F.col("product_id").isNotNull())
-            .groupBy("product_id", F.col("order_date").alias("day"))
-            .agg(F.greatest(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")))
+def daily_rates(completed_lines: DataFrame, start: dt.date, days: int) -> DataFrame:
+    """Units per day over the ``days`` before ``start``, for every product sold before it."""
+    recent = F.col("order_date") >= F.lit(start - dt.timedelta(days=days))
+    return (completed_lines.where(F.col("product_id").isNotNull() & (F.col("order_date") < F.lit(start)))
+            .groupBy("product_id")
+            .agg((F.coalesce(F.sum(F.when(recent, F.col("quantity"))), F.lit(0)) / F.lit(float(days)))
+                 .alias("daily_units")))
 
 
 def forecast_daily_units(completed_lines: DataFrame, as_of: dt.date | str = "2025-01-01",
-                         horizon_days: int = 28, recent_days: int = 56,
-                         season_days: int = 364, shrink: float = 2.0) -> DataFrame:
-    """Forecast of units per product for each day from ``as_of`` on.
+                         horizon_days: int = 28, rate_days: int = 365) -> DataFrame:
+    """Forecast of units per product for each day from ``as_of`` on, from orders before it.
 
-    Output: product_id, forecast_date, recent_daily_units, weekday_factor,
-    forecast_units.  Products with no sale in the last ``season_days`` days
-    before ``as_of`` are not forecast.
+    Output: product_id, forecast_date and forecast_units.  A product of which more
+    came back than was sold is forecast as 0.
     """
     start = _as_date(as_of)
-    daily = product_daily_units(completed_lines).where(
-        (F.col("day") < F.lit(start))
-        & (F.col("day") >= F.lit(start - dt.timedelta(days=season_days))))
-    recent_from = F.lit(start - dt.timedelta(days=recent_days))
-    rates = daily.groupBy("product_id").agg(
-        (F.coalesce(F.sum(F.when(F.col("day") >= recent_from, F.col("units"))), F.lit(0))
-         / F.lit(float(recent_days))).alias("recent_daily_units"),
-        (F.sum("units") / F.lit(7.0)).alias("mean_weekday_units"))
-    weekdays = daily.groupBy("product_id", F.dayofweek("day").alias("weekday")).agg(
-        F.sum("units").alias("weekday_units"))
-    factors = (weekdays.join(rates.select("product_id", "mean_weekday_units"), "product_id")
-               .select("product_id", "weekday",
-                       ((F.col("weekday_units") + F.lit(shrink))
-                        / (F.col("mean_weekday_units") + F.lit(shrink)))
-                       .alias("weekday_factor")))
     horizon = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=horizon_days - 1)))
-    days = rates.select("product_id", "recent_daily_units", "mean_weekday_units",
-                        F.explode(horizon).alias("forecast_date"))
-    # a weekday without any sale keeps the shrunk factor shrink / (mean + shrink)
-    empty_day = F.lit(shrink) / (F.col("mean_weekday_units") + F.lit(shrink))
-    return (days.join(factors, (days["product_id"] == factors["product_id"])
-                      & (F.dayofweek(days["forecast_date"]) == factors["weekday"]), "left")
-            .select(days["product_id"], "forecast_date", "recent_daily_units",
-                    F.coalesce(F.col("weekday_factor"), empty_day).alias("weekday_factor"))
-            .withColumn("forecast_units",
-                        F.col("recent_daily_units") * F.col("weekday_factor")))
+    return daily_rates(completed_lines, start, rate_days).select(
+        "product_id", F.explode(horizon).alias("forecast_date"),
+        F.greatest("daily_units", F.lit(0.0)).alias("forecast_units"))
+
+
+def forecast_accuracy(completed_lines: DataFrame, cut: dt.date | str = "2024-12-01",
+                      rate_days: int = 365) -> DataFrame:
+    """Error of the forecast made at ``cut`` in each of the four weeks after it,
+    beside that of a flat rate: the product's units a day over the ``rate_days``
+    before.  All days of all products sold before ``cut`` count, also without sales."""
+    start = _as_date(cut)
+    flat = daily_rates(completed_lines, start, rate_days).withColumnRenamed("daily_units", "flat")
+    actual = (completed_lines.where((F.col("order_date") >= F.lit(start))
+                                    & (F.col("order_date") < F.lit(start + dt.timedelta(days=28))))
+              .groupBy("product_id", F.col("order_date").alias("forecast_date"))
+              .agg(F.sum("quantity").alias("sold")))
+    sold = F.coalesce("sold", F.lit(0))
+    error, flat_error = F.col("forecast_units") - F.col("units"), F.col("flat") - F.col("units")
+    week = (F.floor(F.date_diff("forecast_date", F.lit(start)) / 7) + 1).cast("int")
+    return (forecast_daily_units(completed_lines, start, 28, rate_days)
+            .join(flat, "product_id").join(actual, ["product_id", "forecast_date"], "left")
+            .withColumn("units", sold).groupBy(week.alias("week")).agg(
+                F.min("forecast_date").alias("first_day"),
+                F.count_distinct("product_id").alias("products"),
+                F.sum("units").cast("bigint").alias("actual_units"),
+                F.sum("forecast_units").alias("forecast_units"),
+                F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                F.avg(F.abs(flat_error)).alias("baseline_mae"),
+                F.sqrt(F.avg(flat_error * flat_error)).alias("baseline_rmse")))

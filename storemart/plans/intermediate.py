@@ -15,6 +15,10 @@ from storemart.functions.classifiers import price_type
 from storemart.functions.macros import mean, money, money_sum, safe_divide
 
 
+# The columns of staged payments that the payment summary of an order needs.
+PAYMENT_SUMMARY_INPUT = ("order_id", "amount", "payment_method", "payment_status")
+
+
 def order_line_metrics(order_lines: DataFrame) -> DataFrame:
     """Per order: line count, units and line total.  Works on staged or
     enriched lines; lines without an order form a NULL group that joins
@@ -73,19 +77,18 @@ def int_customer_orders(orders: DataFrame, order_items: DataFrame,
 
 
 def int_order_items_enriched(order_items: DataFrame, products: DataFrame,
-                             categories: DataFrame) -> DataFrame:
-    """Every order line with its product, category, cost, margin and price class.
+                             categories: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every order line with its product, category, cost, margin and price class,
+    and the columns of the lines named in ``keep``.
 
-    The product join is left to adaptive execution (broadcast when the
-    catalogue is small, otherwise a shuffled join with the best-selling
-    product's partition split); the category tree is broadcast once its size
-    is proven small.
+    The joins are left to adaptive execution: broadcast when the catalogue is
+    small, otherwise a shuffled join with the best-selling product's partition
+    split.
     """
     prod = products.select(
         "product_id", "product_name", "category_id", "supplier_id",
         F.col("price").alias("current_price"), F.col("cost").alias("unit_cost"))
-    cats = categories.select("category_id", "category_name",
-                                               "parent_category_id")
+    cats = categories.select("category_id", "category_name", "parent_category_id")
     line_cost = money(F.col("quantity") * F.col("unit_cost"))
     return (order_items.join(prod, "product_id", "left")
             .join(cats, "category_id", "left")
@@ -96,6 +99,7 @@ def int_order_items_enriched(order_items: DataFrame, products: DataFrame,
                 line_cost.alias("line_cost"),
                 money(F.col("line_total") - line_cost).alias("line_margin"),
                 price_type("unit_price", "current_price").alias("price_type"),
+                *keep,
             ))
 
 

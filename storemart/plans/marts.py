@@ -32,6 +32,7 @@ from storemart.operators.calendar import dim_dates
 from storemart.operators.windows import ordered_previous
 from storemart.plans.intermediate import (
     _reconcile,
+    int_order_items_enriched,
     order_payment_metrics,
 )
 
@@ -65,6 +66,35 @@ def order_fact_line_metrics(items_enriched: DataFrame) -> DataFrame:
     )
 
 
+def order_values(orders: DataFrame, order_items: DataFrame,
+                 min_order_amount: float = DEFAULT_MIN_ORDER_AMOUNT) -> DataFrame:
+    """The orders of the order fact with their line total alone, for reports
+    that need neither payments nor margins (staged inputs)."""
+    totals = order_items.groupBy("order_id").agg(money_sum("line_total").alias("lines_total"))
+    total = F.coalesce("lines_total", F.lit(0).cast("decimal(18,2)"))
+    return (orders.join(totals, "order_id", "left")
+            .select("order_id", "customer_id", "order_status", "order_date", total.alias("order_total"))
+            .where(F.col("order_total") >= F.lit(min_order_amount)))
+
+
+def stored_order_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame,
+                       categories: DataFrame,
+                       min_order_amount: float = DEFAULT_MIN_ORDER_AMOUNT) -> DataFrame:
+    """Enriched lines of the orders in the order fact, with the order's
+    customer, status and date (staged inputs).
+
+    The order total is summed over the lines in place, so they are read and
+    shuffled by order once.  Lines without an order leave before that.
+    """
+    per_order = Window.partitionBy("order_id")
+    total = F.coalesce(money(F.sum("line_total").over(per_order)), F.lit(0).cast("decimal(18,2)"))
+    kept = (order_items.where(F.col("order_id").isNotNull()).withColumn("order_total", total)
+            .where(F.col("order_total") >= F.lit(min_order_amount))
+            .join(orders.select("order_id", "customer_id", "order_status", "order_date"), "order_id"))
+    return int_order_items_enriched(kept, products, categories,
+                                    keep=("customer_id", "order_status", "order_date"))
+
+
 def fct_orders(orders: DataFrame, items_enriched: DataFrame, payments: DataFrame,
                payment_methods: DataFrame,
                min_order_amount: float = DEFAULT_MIN_ORDER_AMOUNT) -> DataFrame:
@@ -82,7 +112,9 @@ def fct_orders(orders: DataFrame, items_enriched: DataFrame, payments: DataFrame
                       extra_line_cols=("category_count", "discounted_items",
                                        "line_cost_sum", "line_margin_sum"),
                       extra_paid_cols=("payment_method", "payment_status"))
-    methods = payment_methods.select(
+    # One row for each method, stated so that Spark can leave out this join, and the
+    # payments under it, wherever a reader needs no payment column.
+    methods = payment_methods.dropDuplicates(["payment_method"]).select(
         "payment_method", "payment_method_label",
         F.col("is_digital").alias("is_digital_payment"))
     zero = F.lit(0).cast("decimal(18,2)")
@@ -97,7 +129,7 @@ def fct_orders(orders: DataFrame, items_enriched: DataFrame, payments: DataFrame
                 F.coalesce("discounted_items", F.lit(0)).cast("bigint").alias("discounted_items"),
                 F.coalesce("line_cost_sum", zero).alias("total_cost"),
                 F.coalesce("line_margin_sum", zero).alias("gross_margin"),
-                safe_divide("line_margin_sum", F.nullif(F.col("order_total"), F.lit(0)))
+                safe_divide("line_margin_sum", "order_total")
                 .alias("margin_pct"),
                 "created_at",
             ))

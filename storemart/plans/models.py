@@ -39,9 +39,8 @@ class ShopModels:
         self.raw = raw
         self.seeds_location = seeds_location
         self.min_order_amount = min_order_amount
-        self.spine_start = spine_start
-        self.spine_end = spine_end
-        self.as_of = as_of
+        self.spine_start, self.spine_end, self.as_of = map(marts._as_date, (spine_start, spine_end, as_of))
+        self._stored: set[str] = set()
 
     # lookups
     @cached_property
@@ -93,13 +92,26 @@ class ShopModels:
     def stg_order_events(self) -> DataFrame:
         return stg.stg_order_events(self.raw.order_events)
 
+    def payments_with(self, *columns: str) -> DataFrame:
+        """Staged payments with only the id and the named columns."""
+        if "stg_payments" in self._stored:
+            return self.stg_payments.select("payment_id", *columns)
+        return stg.stg_payments(self.raw.payments, columns)
+
+    def events_with(self, *columns: str) -> DataFrame:
+        """Staged order events with only the id and the named columns."""
+        if "stg_order_events" in self._stored:
+            return self.stg_order_events.select("event_id", *columns)
+        return stg.stg_order_events(self.raw.order_events, columns)
+
     def staging(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     # intermediate
     @cached_property
     def int_customer_orders(self) -> DataFrame:
-        return inter.int_customer_orders(self.stg_orders, self.stg_order_items, self.stg_payments)
+        return inter.int_customer_orders(self.stg_orders, self.stg_order_items,
+                                         self.payments_with(*inter.PAYMENT_SUMMARY_INPUT))
 
     @cached_property
     def int_order_items_enriched(self) -> DataFrame:
@@ -119,7 +131,8 @@ class ShopModels:
     @cached_property
     def fct_orders(self) -> DataFrame:
         return marts.fct_orders(self.stg_orders, self.int_order_items_enriched,
-                                self.stg_payments, self.payment_methods, self.min_order_amount)
+                                self.payments_with(*inter.PAYMENT_SUMMARY_INPUT),
+                                self.payment_methods, self.min_order_amount)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -155,17 +168,28 @@ class ShopModels:
         their plans."""
         for name in names:
             self.__dict__[name] = stash(getattr(self, name), name)
+            self._stored.add(name)
 
     # helpers shared by analytics
+    @cached_property
+    def order_values(self) -> DataFrame:
+        """Orders of the order fact with their total, read without payments."""
+        return marts.order_values(self.stg_orders, self.stg_order_items, self.min_order_amount)
+
+    @cached_property
+    def stored_order_lines(self) -> DataFrame:
+        """Enriched lines of the orders in the order fact, with the order's columns."""
+        return marts.stored_order_lines(self.stg_orders, self.stg_order_items, self.stg_products,
+                                        self.stg_categories, self.min_order_amount)
+
     @cached_property
     def completed_order_lines(self) -> DataFrame:
-        """Enriched lines of stored orders whose status is exactly 'completed',
-        with the order date."""
-        from pyspark.sql import functions as F
-        done = (self.fct_orders.where(F.col("order_status") == "completed")
-                .select("order_id", "order_date", "customer_id"))
-        return self.int_order_items_enriched.join(done, "order_id")
+        """Enriched lines of stored orders whose status is exactly 'completed'."""
+        return marts.completed_orders(self.stored_order_lines)
+
 
+# Models that several marts and their tests read; a full build stores them once.
+SHARED_INPUTS = ("stg_payments", "stg_order_events", "int_order_items_enriched")
 
 MART_NAMES = ("dim_dates", "fct_orders", "dim_customers", "dim_products", "fct_reviews",
               "fct_order_events", "fct_daily_sales", "monthly_revenue")

@@ -76,15 +76,19 @@ def stg_order_items(order_items: DataFrame) -> DataFrame:
     )
 
 
-def stg_payments(payments: DataFrame) -> DataFrame:
-    """Payment attempts, one row per payment id."""
-    return distinct_by_key(payments, "id").select(
+def stg_payments(payments: DataFrame, columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    """Payment attempts, one row per payment id, with the named ``columns`` beside it.
+
+    Only the named columns are read and shuffled to remove repeated rows.
+    """
+    staged = payments.select(
         F.col("id").alias("payment_id"),
         "order_id", "amount",
         F.col("method").alias("payment_method"),
         F.col("status").alias("payment_status"),
         "created_at",
     )
+    return distinct_by_key(staged, "payment_id", columns)
 
 
 def stg_inventory(inventory: DataFrame) -> DataFrame:
@@ -111,13 +115,15 @@ def stg_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def stg_order_events(order_events: DataFrame) -> DataFrame:
-    """Order lifecycle events, one row per event id; payloads stay as text."""
-    return distinct_by_key(order_events, "id").select(
+def stg_order_events(order_events: DataFrame, columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    """Order lifecycle events, one row per event id, with the named ``columns``
+    beside it; payloads stay as text."""
+    staged = order_events.select(
         F.col("id").alias("event_id"),
         "order_id", "event_type", "event_data",
         F.col("created_at").alias("event_timestamp"),
     )
+    return distinct_by_key(staged, "event_id", columns)
 
 
 STAGING_MODELS = {

@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,16 +45,19 @@ def _declared(table: str) -> StructType:
 def check_file_schema(spark: SparkSession, path: str, schema: StructType) -> None:
     """Compare a Parquet file's own column types with a declared schema.
 
-    Only the file footers are read.  A declared column that is present with
-    another type raises :class:`SchemaMismatch`; absent columns are allowed
-    (they read as NULL and :func:`conform` can fill defaults).
+    The footers of all part files are read, in a Spark job.  A declared column
+    that is absent, or that any file stores with another type, raises
+    :class:`SchemaMismatch`.  (:func:`conform` is for extracts that lack columns.)
     """
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    bad = [
-        f"{f.name}: declared {f.dataType.simpleString()}, stored {found[f.name].simpleString()}"
-        for f in schema.fields
-        if f.name in found and found[f.name] != f.dataType
-    ]
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE" in str(exc):
+            raise SchemaMismatch(f"{path}: part files differ in their column types") from exc
+        raise
+    found = {f.name: f.dataType.simpleString() for f in stored.fields}
+    bad = [f"{f.name}: declared {f.dataType.simpleString()}, stored {found.get(f.name, 'nowhere')}"
+           for f in schema.fields if found.get(f.name) != f.dataType.simpleString()]
     if bad:
         raise SchemaMismatch(f"{path}: " + "; ".join(bad))
 
