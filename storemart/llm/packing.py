@@ -1,17 +1,21 @@
 """Packing of token sequences by lexical retrieval.
 
-Documents are packed in shards of a bounded number of texts.  Windows that one
-document fills alone are cut off first.  For what is left, a BM25 inverted index
-over the token ids of the shard returns the unused neighbours of a seed
-document, most similar first, which fill the seed's window one after the other;
-the last is cut to fit and stays available with its rest.  What remains at the
-end of a task is cut into sequences whose lengths are powers of two, so that no
-sequence needs padding.
+Windows that one document fills alone are cut off first.  What is left of all
+documents is indexed by term: document frequencies are counted over the whole
+corpus, and every text gets the terms that tell it best from the others.  Texts
+are then sorted by these terms, the most widely shared first, so that related
+ones stand next to each other wherever they came from, and the sorted corpus is
+cut into shards of a bounded number of texts.  In each shard a BM25 inverted
+index over the token ids returns the unused neighbours of a seed document, most
+similar first, which fill the seed's window one after the other; the last is cut
+to fit and stays available with its rest.  What remains at the end of a task is
+cut into sequences whose lengths are powers of two, so that no sequence needs
+padding.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,39 +24,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.llm.bpe import load_encoding, tokenizer_path
+from storemart.session import stash
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
-SHARD_DOCUMENTS = 512
+ENCODED_AT_ONCE = 512
+SHARD_DOCUMENTS = 2048
+TELLING_TERMS = 8
 K1, B = 1.2, 0.75
+SHARED_SEQUENCES = 1 << 62  # first number of the sequences that several documents fill
+
+PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+
+
+class Corpus:
+    """BM25 statistics of all texts: ``found_in`` counts texts by token id."""
+
+    def __init__(self, texts: int, mean_length: float, found_in: np.ndarray) -> None:
+        self.mean_length, self.found_in = mean_length, found_in
+        self.rarity = np.log((texts - found_in + 0.5) / (found_in + 0.5))
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        norm = K1 * (1 - B + B * lengths / self.mean_length)
+        return self.rarity[terms] * counts * (K1 + 1) / (counts + norm)
+
+    def telling_terms(self, ids: np.ndarray) -> np.ndarray:
+        """The terms of greatest weight among those that other texts hold too."""
+        terms, counts = np.unique(ids, return_counts=True)
+        shared = (self.found_in[terms] > 1) & (self.rarity[terms] > 0)
+        terms, counts = terms[shared], counts[shared]
+        return terms[np.argsort(-self.weights(terms, counts, len(ids)), kind="stable")[:TELLING_TERMS]]
 
 
 class LexicalIndex:
     """BM25 over an inverted index of token ids: term -> documents, weights."""
 
-    def __init__(self, texts: list[np.ndarray]) -> None:
+    def __init__(self, texts: list[np.ndarray], corpus: Corpus) -> None:
         self.texts = texts
         lengths = np.array([len(t) for t in texts])
         terms, owners, counts = [], [], []
         for i, text in enumerate(texts):
             own, count = np.unique(text, return_counts=True)
-            terms.append(own)
-            counts.append(count)
-            owners.append(np.full(len(own), i))
+            telling = corpus.rarity[own] > 0
+            terms.append(own[telling])
+            counts.append(count[telling])
+            owners.append(np.full(len(terms[-1]), i))
         term, self.owner, count = map(np.concatenate, (terms, owners, counts))
         order = np.argsort(term, kind="stable")
-        self.owner, count = self.owner[order], count[order]
-        self.terms, self.starts, found_in = np.unique(term[order], return_index=True, return_counts=True)
-        self.ends = self.starts + found_in
-        rarity = np.log((len(texts) - found_in + 0.5) / (found_in + 0.5))
-        self.telling = rarity > 0
-        norm = K1 * (1 - B + B * lengths[self.owner] / lengths.mean())
-        self.weight = np.repeat(rarity, found_in) * count * (K1 + 1) / (count + norm)
+        term, self.owner, count = term[order], self.owner[order], count[order]
+        self.ends = np.cumsum(np.bincount(term, minlength=len(corpus.rarity)))
+        self.starts = np.append(0, self.ends[:-1])
+        self.weight = corpus.weights(term, count, lengths[self.owner])
 
     def neighbours(self, seed: int) -> np.ndarray:
         """All documents, best match of the seed first."""
-        own = np.searchsorted(self.terms, np.unique(self.texts[seed]))
-        own = own[self.telling[own]]
+        own = np.unique(self.texts[seed])
         sizes = self.ends[own] - self.starts[own]
         places = np.repeat(self.ends[own] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
         scores = np.bincount(self.owner[places], self.weight[places], len(self.texts))
@@ -88,19 +115,9 @@ class Packer:
         self.sequence += 1
         self.open, self.filled = rest, self.filled - size
 
-    def pack(self, shard: list[tuple[int, np.ndarray]]) -> None:
-        rest = []
-        for doc_id, ids in shard:
-            whole = len(ids) - len(ids) % WINDOW
-            for start in range(0, whole, WINDOW):
-                self.rows.append((doc_id, start, WINDOW, ids[start:start + WINDOW].astype("<u4").tobytes(),
-                                  len(ids), self.sequence, 0))
-                self.sequence += 1
-            if whole < len(ids):
-                rest.append((doc_id, whole, ids[whole:], len(ids)))
-        if not rest:
-            return
-        index = LexicalIndex([r[2] for r in rest])
+    def pack(self, rest: list[tuple[int, int, np.ndarray, int]], corpus: Corpus) -> None:
+        """Pack a shard of texts, given as (doc_id, start, ids, ids of the whole document)."""
+        index = LexicalIndex([r[2] for r in rest], corpus)
         used = np.zeros(len(rest), np.int64)  # ids of each text that are packed
         sizes = np.array([len(r[2]) for r in rest])
         seed = 0
@@ -122,6 +139,50 @@ class Packer:
             self._close(1 << self.filled.bit_length() - 1)
 
 
+def _pieces(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=COLUMNS).astype({"doc_id": "Int64"})
+
+
+def _encoded(tokenizer: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Whole windows of each document as sequences of their own, and its rest."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding = load_encoding(tokenizer_path(tokenizer))
+        sequence = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for at in range(0, len(batch), ENCODED_AT_ONCE):
+                part, rows = batch.iloc[at:at + ENCODED_AT_ONCE], []
+                for doc_id, text in zip(part["doc_id"].astype("Int64"), part["text"]):
+                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                    for start in range(0, len(ids), WINDOW):
+                        own = ids[start:start + WINDOW]
+                        rows.append((doc_id, start, len(own), own.tobytes(), len(ids), sequence, 0))
+                        sequence += 1
+                yield _pieces(rows)
+
+    return run
+
+
+def _texts_by_term(rest: DataFrame, terms_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each token id, in how many texts it is among ``terms_of`` the text.
+
+    Tasks count for themselves first, so at most one row for each entry of the
+    vocabulary leaves a task or reaches the driver.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            found = np.bincount(np.concatenate([terms_of(np.frombuffer(ids, "<u4")) for ids in batch["ids"]])
+                                if len(batch) else np.zeros(0, np.int64), minlength=len(total))
+            found[:len(total)] += total
+            total = found
+        terms = np.flatnonzero(total)
+        yield pd.DataFrame({"term": terms, "texts": total[terms]})
+
+    rows = (rest.select("ids").mapInPandas(run, "term long, texts long")
+            .groupBy("term").agg(F.sum("texts").alias("texts")).toPandas())
+    return np.bincount(rows["term"].to_numpy(np.int64), rows["texts"].to_numpy(np.int64)).astype(np.int64)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Pack the token ids of all documents into sequences of at most 2048.
 
@@ -133,28 +194,49 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     ``offset`` in the sequence.  Sequences are full, but for at most eleven at
     the end of each task, whose lengths are powers of two.
     """
+    encoded = stash(docs.select("doc_id", "text").mapInPandas(_encoded(tokenizer), PIECE), "encoded")
+    whole, rest = encoded.where(F.col("length") == WINDOW), encoded.where(F.col("length") < WINDOW)
+    texts, mean_length = rest.agg(F.count("*"), F.avg("length")).first()
+    if not texts:
+        return whole
+    context = docs.sparkSession.sparkContext
+    corpus = context.broadcast(Corpus(texts, mean_length, _texts_by_term(rest, np.unique)))
+    shared = _texts_by_term(rest, lambda ids: corpus.value.telling_terms(ids))
+    places = np.full(len(corpus.value.found_in), len(shared), ">u4")
+    places[np.argsort(-shared, kind="stable")] = np.arange(len(shared))
+    place = context.broadcast(places)
+
+    @F.pandas_udf("binary")
+    def theme(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda ids: np.sort(
+            place.value[corpus.value.telling_terms(np.frombuffer(ids, "<u4"))]).tobytes())
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizer_path(tokenizer))
-        packer = Packer(TaskContext.get().partitionId() << 40)
+        packer = Packer(SHARED_SEQUENCES + (TaskContext.get().partitionId() << 40))
+        shard: list[tuple] = []
 
         def finished() -> pd.DataFrame:
             rows, packer.rows = packer.rows, []
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens",
-                                              "sequence_id", "offset"])
-            return out.astype({"doc_id": "Int64"})
+            return _pieces(rows)
 
         for batch in batches:
-            for at in range(0, len(batch), SHARD_DOCUMENTS):
-                part = batch.iloc[at:at + SHARD_DOCUMENTS]
-                packer.pack([(doc_id, np.array([*encoding.encode(text or "", allowed_special="all"),
-                                                END_OF_DOCUMENT], np.uint32))
-                             for doc_id, text in zip(part["doc_id"].astype("Int64"), part["text"])])
-                yield finished()
+            for doc_id, start, ids, total in zip(batch["doc_id"].astype("Int64"), batch["start"], batch["ids"],
+                                                 batch["doc_tokens"]):
+                shard.append((doc_id, start, np.frombuffer(ids, "<u4"), total))
+                if len(shard) == SHARD_DOCUMENTS:
+                    packer.pack(shard, corpus.value)
+                    shard = []
+                    yield finished()
+        if shard:
+            packer.pack(shard, corpus.value)
         packer.finish()
         yield finished()
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    # The doc_id spreads texts with equal terms, such as copies, over several tasks.
+    order = ["_theme", "doc_id", "start"]
+    related = (rest.select("doc_id", "start", "ids", "doc_tokens", theme("ids").alias("_theme"))
+               .repartitionByRange(*order).sortWithinPartitions(*order))
+    return whole.unionByName(related.mapInPandas(run, PIECE))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

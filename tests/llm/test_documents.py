@@ -59,6 +59,17 @@ def test_packing_keeps_every_id_once(odd_docs):
     assert pack_documents(odd_docs.limit(0)).collect() == []
 
 
+def test_related_documents_share_sequences_wherever_they_stand(spark):
+    rng = random.Random(3)
+    themes = [["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(12)] for _ in range(40)]
+    rows = [(i, " ".join(rng.choices(themes[i % 40], k=60))) for i in range(40 * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id")
+    pieces = pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
+    theme, sequence = pieces["doc_id"].to_numpy() % 40, pieces["sequence_id"].to_numpy()
+    together = sequence[1:] == sequence[:-1]
+    assert together.sum() > 100 and (theme[1:] == theme[:-1])[together].mean() > 0.7
+
+
 def test_secrets(spark):
     # Made-up credentials.
     key, random_key = "AKIA" + "Q7" * 8, "q9XfT2mZ0bLw8RvKc4Yh6NsJd1Pg3uEa"
