@@ -23,7 +23,8 @@ from storemart.llm.samples import labelled_sample, remainder, without_copies
 SAMPLE_PER_CLASS = 3000
 STEM_LENGTHS = range(3, 8)
 LEAST_RATIO = 3.0
-MISSPELLED_FROM = 5   # shortest term that is matched with an edit
+MISSPELLED_FROM = 5   # shortest word that is matched with an edit
+MISSPELLED_STEM = 6   # shortest stem that is
 CONTEXT_WORDS = 8
 CACHED_WORDS = 300_000
 
@@ -37,13 +38,14 @@ PRIOR = np.array([-3.0, 2.0, 1.0, 0.5, -1.0, 0.5])
 class Lexicon:
     """Terms with weights, and a lazily built automaton over their trie.
 
-    A term that ends in ``*`` is a stem and matches every word it starts.
+    A term that ends in ``*`` is a stem and matches every word it starts, also
+    with an edit inside the stem if that is long enough.
     """
 
     def __init__(self, terms: dict[str, float]) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, tuple[float, int]] = {}
-        self.stems: dict[int, float] = {}
+        self.stems: dict[int, tuple[float, int]] = {}
         for term, weight in terms.items():
             node = 0
             for c in term.removesuffix("*"):
@@ -52,7 +54,7 @@ class Lexicon:
                     self.children.append({})
                 node = self.children[node][c]
             if term.endswith("*"):
-                self.stems[node] = weight
+                self.stems[node] = weight, len(term) - 1
             else:
                 self.ends[node] = weight, len(term)
         self.states: dict[frozenset, int] = {}
@@ -60,6 +62,7 @@ class Lexicon:
         self.steps: list[dict[str, int]] = []
         self.accepted: list[tuple[float, int] | None] = []
         self.absorbed: list[float | None] = []
+        self.misspelled: list[float | None] = []  # weight of a stem read with an edit
         self.start = self._state({(0, 0)})
 
     def _state(self, places: set[tuple[int, int]]) -> int:
@@ -76,12 +79,14 @@ class Lexicon:
             ends = [(edits, -self.ends[node][0]) for node, edits in key
                     if node in self.ends and (not edits or self.ends[node][1] >= MISSPELLED_FROM)]
             self.accepted.append((-min(ends)[1], min(ends)[0]) if ends else None)
-            self.absorbed.append(max((self.stems[n] for n in exact if n in self.stems), default=None))
+            self.absorbed.append(max((self.stems[n][0] for n in exact if n in self.stems), default=None))
+            self.misspelled.append(max((self.stems[n][0] for n, edits in key if edits and n in self.stems
+                                        and self.stems[n][1] >= MISSPELLED_STEM), default=None))
         return self.states[key]
 
     def match(self, word: str) -> tuple[float, int] | None:
         """Weight of the best matching term and the edits it took."""
-        state = self.start
+        state, stem = self.start, None
         for c in word:
             following = self.steps[state].get(c)
             if following is None:
@@ -94,11 +99,14 @@ class Lexicon:
                         places |= {(child, 1) for child in self.children[node].values()}
                 following = self.steps[state][c] = self._state(places)
             if following < 0:
-                return None
+                return stem
             state = following
             if self.absorbed[state] is not None:
                 return self.absorbed[state], 0
-        return self.accepted[state]
+            if self.misspelled[state] is not None:
+                stem = max(stem or (0.0, 1), (self.misspelled[state], 1))
+        whole = self.accepted[state]
+        return whole if stem is None or whole and (not whole[1] or whole > stem) else stem
 
 
 class ToxicityModel:
@@ -172,7 +180,8 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
 
     ``sample`` has ``text`` and ``y``.  A form must be ``LEAST_RATIO`` times as
     frequent in toxic documents, beyond what chance brings about among all forms
-    tried.  Of forms that start alike, the most telling one is taken.
+    tried.  Of stems that start alike, the most telling one is taken; words stay
+    beside their stem, so that they are known when the stem is misspelled.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
 
@@ -199,7 +208,7 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
     for row in sorted(found, key=lambda r: (-round(r["surprise"], 6), -len(r["form"].removesuffix("*")), r["form"])):
         letters = row["form"].removesuffix("*")
         starts = {letters[:n] for n in range(1, len(letters) + 1)}
-        if not any(s + "*" in terms for s in starts) and not (row["form"].endswith("*") and letters in covered):
+        if not row["form"].endswith("*") or letters not in covered and not any(s + "*" in terms for s in starts):
             terms[row["form"]] = row["weight"]
             covered |= starts
     return terms

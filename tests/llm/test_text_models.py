@@ -61,6 +61,15 @@ def test_automaton_finds_one_edit_and_stems():
         assert lexicon.match(word) is None, word
 
 
+def test_misspelled_stems_are_found(labelled):
+    lexicon = Lexicon({"grumbo*": 4.0, "grumbolt": 3.0})
+    for word in ("gumbolish", "grumbbolish", "grambolish", "gumbolt"):
+        assert lexicon.match(word) == (4.0, 1), word
+    assert lexicon.match("grumbolish") == (4.0, 0) and lexicon.match("gambolish") is None
+    model = fit_toxicity_model(*labelled)
+    assert model.lexicon.match("grumbott")[1] == 0 and model.lexicon.match("grmbott")[1] == 1
+
+
 def test_quoted_abuse_scores_lower():
     model = ToxicityModel({"nitwit": 3.0})
     assert model.score("you nitwit") > model.score('he said "you nitwit" once') < 0.5
