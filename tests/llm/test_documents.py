@@ -10,7 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from storemart.llm.bpe import ChunkEncoder, encode_documents, tokenizer_path
-from storemart.llm.near_duplicates import near_duplicates, one_of_each_group
+from storemart.llm.near_duplicates import (MARGIN, SAMPLES, near_duplicates, odd_sketch, one_of_each_group,
+                                           sketch_similarity)
 from storemart.llm.packing import WINDOW, pack_documents
 from storemart.llm.secret_scan import redact_secrets, scan_secrets
 from storemart.llm.url_filters import judge_urls
@@ -112,6 +113,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len({v for v in label.values()}) < len(texts)
 
 
+def test_sketches_keep_pairs_at_the_threshold():
+    rng = np.random.default_rng(5)
+    for _ in range(20_000):
+        one, other = rng.integers(0, 2**32, (2, SAMPLES), dtype=np.uint32)
+        other = np.where(rng.random(SAMPLES) < 0.8, one, other)
+        differing = np.unpackbits(odd_sketch(one) ^ odd_sketch(other)).sum()
+        assert sketch_similarity(differing) >= 0.8 - MARGIN
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert near_duplicates(odd_docs).count() == odd_docs.count()
     assert near_duplicates(odd_docs.limit(0)).collect() == []
