@@ -29,12 +29,39 @@ CONTEXT_WORDS = 8
 CACHED_WORDS = 300_000
 
 WORD = re.compile(r"[^\W\d_]+")
-QUOTED = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|„[^“”\n]{1,400}[“”]|«[^»\n]{1,400}»')
+MARK = re.compile('["“”„«»]')
+OPENING = '"“„«'
+CLOSES = {'"': '"', "”": "“„", "“": "„", "»": "«"}  # the opening marks each mark can answer
 
 # Where the sample says nothing (quoted abuse may be absent), these weights hold.
 PRIOR = np.array([-3.0, 2.0, 1.0, 0.5, -1.0, 0.5])
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Spans between paired quotation marks of any distance, in order and disjoint.
+
+    A mark that never gets its partner quotes nothing.  A second opening mark
+    replaces the first, unless it begins a line: long quotations repeat the mark
+    at each paragraph.  Straight marks after a digit, as in inches, do not open.
+    """
+    opened: dict[str, int] = {}
+    spans: list[tuple[int, int]] = []
+    for mark in MARK.finditer(text):
+        at, sign = mark.start(), mark[0]
+        before, after = text[max(at - 1, 0):at], text[at + 1:at + 2]
+        answered = [o for o in CLOSES.get(sign, "") if o in opened]
+        if answered and not (sign == '"' and before.isspace() and after.isalnum()):
+            start = opened.pop(max(answered, key=opened.__getitem__))
+            while spans and spans[-1][0] >= start:
+                spans.pop()
+            if spans and spans[-1][1] > start:
+                start = spans.pop()[0]
+            spans.append((start, at + 1))
+        elif sign in OPENING and not (sign == '"' and before.isdigit()) and (sign not in opened or before != "\n"):
+            opened[sign] = at
+    return spans
+
+
 class Lexicon:
     """Terms with weights, and a lazily built automaton over their trie.
 
@@ -142,7 +169,7 @@ class ToxicityModel:
         hits = {w: m for w in set(WORD.findall(lowered)) if (m := self._match(w))}
         if not hits:
             return out
-        quotes = [(q.start(), q.end()) for q in QUOTED.finditer(lowered)]
+        quotes = quotations(lowered)
         recent: list[tuple[int, float]] = []
         misspelled = quoted = at_quote = place = 0
         exact = 0.0

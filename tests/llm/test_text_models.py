@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storemart.llm.language_id import LanguageModel, identify_languages
 from storemart.llm.quality import QualityNetwork, fit_quality_model, quality_scores
-from storemart.llm.toxicity import Lexicon, ToxicityModel, fit_toxicity_model, toxicity_scores
+from storemart.llm.toxicity import Lexicon, ToxicityModel, fit_toxicity_model, quotations, toxicity_scores
 
 ENGLISH = "the house of their mother was warm with light and they were reading there".split()
 GERMAN = "das haus der mutter ist warm und wir schreiben nicht über die schule nachts".split()
@@ -76,6 +76,18 @@ def test_quoted_abuse_scores_lower():
     assert model.score(None) == model.score("") == model.score("good day")
 
 
+def test_long_quotations_end_where_they_close():
+    model = ToxicityModel({"nitwit": 3.0})
+    for left, right in ('""', "“”", "„“", "«»"):
+        long = f"{left}you nitwit {'and so on ' * 60}\n\n{left}still a nitwit{right}"
+        assert model.score(f"he said {long} once") < model.score("good day")
+        direct = f"he said {long} but you are a nitwit, and then {left}good day{right}"
+        assert model.features(direct)[3:5].tolist() == model.features('nitwit "nitwit nitwit"')[3:5].tolist()
+        assert model.score(direct) > model.score(f"he said {long} once")
+    assert quotations('a 5" nail, "one" and "two') == [(11, 16)]
+    assert quotations('"a «b» c" «d "e» f"') == [(0, 9), (10, 19)]
+
+
 def test_quality_on_held_out_documents(labelled):
     docs, labels = labelled
     scored = quality_scores(docs, fit_quality_model(docs, labels), "score")
