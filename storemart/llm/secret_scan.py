@@ -27,7 +27,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-KEY_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+SHORTEST_RUN, SEPARATORS = 20, "+/_-"
+KEY_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}" % SHORTEST_RUN)
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ALPHABETS = [{c: i for i, c in enumerate(symbols)} for symbols in (
@@ -96,11 +97,24 @@ def _length_group(run: str) -> int:
     return min(len(run), LONGEST) // LENGTH_STEP
 
 
-def _key_runs(text: str) -> Iterator[tuple[int, int, str]]:
+def _key_runs(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, bool]]:
+    """Long runs of key characters, cut where known secrets begin and end.
+
+    Gives start, end and whether the part lies in a known secret.  A separator
+    between a known secret and its neighbour belongs to neither.
+    """
     for found in KEY_RUN.finditer(text):
-        # Uniformity is judged on a bounded part in the middle of very long runs.
-        run, spare = found[0], max(0, len(found[0]) - 4096)
-        yield found.start(), found.end(), run[spare // 2:spare // 2 + 4096]
+        at, last = found.span()
+        parts = []
+        for _, start, end in known:
+            if start < last and at < end:
+                parts += [(at, start - (start > at and text[start - 1] in SEPARATORS), False),
+                          (max(at, start), min(end, last), True)]
+                at = min(end, last)
+                at += at < last and text[at] in SEPARATORS
+        for start, end, inside in (*parts, (at, last, False)):
+            if end - start >= SHORTEST_RUN:
+                yield start, end, inside
 
 
 def discovery_limits(docs: DataFrame) -> dict[int, int]:
@@ -113,7 +127,8 @@ def discovery_limits(docs: DataFrame) -> dict[int, int]:
         for batch in batches:
             counts: dict[tuple[int, int], int] = {}
             for text in batch["text"]:
-                for _, _, run in _key_runs(text or ""):
+                for start, end, _ in _key_runs(text or "", base_secrets(text or "")):
+                    run = text[start:end]
                     random, tenths = randomness(run)
                     key = _length_group(run), tenths if random else 0
                     counts[key] = counts.get(key, 0) + 1
@@ -138,8 +153,9 @@ def secrets_in(text: str | None, limits: dict[int, int]) -> list[tuple[str, int,
     text = text or ""
     base = base_secrets(text)
     extra = []
-    for start, end, run in _key_runs(text):
-        if (limit := limits.get(_length_group(run))) and not any(s < end and start < e for _, s, e in base):
+    for start, end, known in _key_runs(text, base):
+        run = text[start:end]
+        if (limit := limits.get(_length_group(run))) and not known:
             random, tenths = randomness(run)
             if random and tenths >= limit:
                 extra.append(("random", start, end))

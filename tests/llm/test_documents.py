@@ -86,6 +86,23 @@ def test_secrets(spark):
     assert clean[1]["text"] is None and clean[0]["secrets"] == 0
 
 
+def test_secrets_next_to_known_ones_and_in_long_runs(spark):
+    # Made-up credentials.
+    rng = random.Random(8)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(symbols, k=40)) for _ in range(30)]
+    access = "AKIA" + "Q7" * 8
+    plain_ends = "z" * 3000 + "".join(rng.choices(symbols, k=4096)) + "z" * 3000
+    texts = [f"{access}/{keys[0]} end", f"{keys[1]}/{access}", plain_ends, *keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[(s["kind"], text[s["start"]:s["end"]]) for s in row["secrets"]]
+             for row, text in zip(scan_secrets(docs).collect(), texts)]
+    assert found[0] == [("access", access), ("random", keys[0])]
+    assert found[1] == [("random", keys[1]), ("access", access)]
+    assert found[2] == []
+    assert redact_secrets(docs).first()["text"] == "[SECRET]/[SECRET] end"
+
+
 def shingles(text: str | None, width: int) -> set:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
