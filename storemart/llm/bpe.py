@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -61,11 +62,29 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
-def content_chunks(text: str) -> list[str]:
-    """Cut a text where the hash of the last 16 characters ends in zeros."""
+@lru_cache(maxsize=4)
+def _plain_tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def text_ids(text: str, path: str) -> list[int]:
+    """The token ids of a text that is encoded as a whole."""
+    try:
+        return load_encoding(path).encode(text, allowed_special="all")
+    except ValueError:  # a run of white space too long for the split pattern to go back over
+        return _plain_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
+def content_chunks(text: str | bytes) -> list:
+    """Cut a text, or its bytes, where the hash of the last 16 of them ends in zeros."""
     if len(text) <= SHORTEST_CHUNK:
         return [text] if text else []
-    rolling = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) * np.uint32(0x9E3779B1)
+    units = np.frombuffer(text, np.uint8) if isinstance(text, bytes) else \
+        np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    rolling = units * np.uint32(0x9E3779B1)
     factor = 0x85EBCA6B
     for span in (1, 2, 4, 8):
         longer = rolling.copy()
@@ -84,11 +103,11 @@ class ChunkEncoder:
     """Encodes texts like the whole-text tokenizer, reusing equal chunks."""
 
     def __init__(self, path: str) -> None:
-        self.encoding = load_encoding(path)
+        self.path, self.encoding = path, load_encoding(path)
         self.known: dict[str, tuple[str, np.ndarray | None, str]] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
+        return np.array(text_ids(text, self.path), np.uint32)
 
     def _parts(self, chunk: str) -> tuple[str, np.ndarray | None, str]:
         """Open start, ids between the outermost certain boundaries, open end."""

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemart.llm.bpe import load_encoding, tokenizer_path
+from storemart.llm.bpe import text_ids, tokenizer_path
 from storemart.session import stash
 
 WINDOW = 2048
@@ -146,13 +146,13 @@ def _pieces(rows: list[tuple]) -> pd.DataFrame:
 def _encoded(tokenizer: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Whole windows of each document as sequences of their own, and its rest."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizer_path(tokenizer))
+        path = tokenizer_path(tokenizer)
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, len(batch), ENCODED_AT_ONCE):
                 part, rows = batch.iloc[at:at + ENCODED_AT_ONCE], []
                 for doc_id, text in zip(part["doc_id"].astype("Int64"), part["text"]):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                    ids = np.array([*text_ids(text or "", path), END_OF_DOCUMENT], "<u4")
                     for start in range(0, len(ids), WINDOW):
                         own = ids[start:start + WINDOW]
                         rows.append((doc_id, start, len(own), own.tobytes(), len(ids), sequence, 0))
