@@ -15,12 +15,14 @@ padding.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Callable, Iterator
+from struct import pack
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.llm.bpe import text_ids, tokenizer_path
@@ -30,6 +32,8 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 ENCODED_AT_ONCE = 512
 SHARD_DOCUMENTS = 2048
+RANGE_DOCUMENTS = 4 * SHARD_DOCUMENTS  # related texts that stay in one task at least
+BORDER_SAMPLE = 64                     # texts per range that decide where it ends
 TELLING_TERMS = 8
 K1, B = 1.2, 0.75
 SHARED_SEQUENCES = 1 << 62  # first number of the sequences that several documents fill
@@ -38,6 +42,11 @@ PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequ
 COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
+def distinct(ids: np.ndarray) -> np.ndarray:
+    """The sorted distinct ids; with counts, numpy sorts, which is twice as fast here as its hash table."""
+    return np.unique(ids, return_counts=True)[0]
+
+
 class Corpus:
     """BM25 statistics of all texts: ``found_in`` counts texts by token id."""
 
@@ -79,7 +88,7 @@ class LexicalIndex:
 
     def neighbours(self, seed: int) -> np.ndarray:
         """All documents, best match of the seed first."""
-        own = np.unique(self.texts[seed])
+        own = distinct(self.texts[seed])
         sizes = self.ends[own] - self.starts[own]
         places = np.repeat(self.ends[own] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
         scores = np.bincount(self.owner[places], self.weight[places], len(self.texts))
@@ -200,16 +209,22 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     if not texts:
         return whole
     context = docs.sparkSession.sparkContext
-    corpus = context.broadcast(Corpus(texts, mean_length, _texts_by_term(rest, np.unique)))
+    corpus = context.broadcast(Corpus(texts, mean_length, _texts_by_term(rest, distinct)))
     shared = _texts_by_term(rest, lambda ids: corpus.value.telling_terms(ids))
     places = np.full(len(corpus.value.found_in), len(shared), ">u4")
     places[np.argsort(-shared, kind="stable")] = np.arange(len(shared))
     place = context.broadcast(places)
 
-    @F.pandas_udf("binary")
-    def theme(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda ids: np.sort(
-            place.value[corpus.value.telling_terms(np.frombuffer(ids, "<u4"))]).tobytes())
+    def themed(borders: list[bytes]) -> Column:
+        """What a text is sorted by, and its range between ``borders``."""
+        @F.pandas_udf("theme binary, range int")
+        def theme(texts: pd.Series, doc_ids: pd.Series, starts: pd.Series) -> pd.DataFrame:
+            # The doc_id spreads texts with equal terms, such as copies, over several tasks.
+            themes = [np.sort(place.value[corpus.value.telling_terms(np.frombuffer(ids, "<u4"))]).tobytes()
+                      + pack(">qq", doc_id, start) for ids, doc_id, start in zip(texts, doc_ids, starts)]
+            return pd.DataFrame({"theme": themes, "range": [bisect(borders, own) for own in themes]})
+
+        return theme("ids", F.coalesce("doc_id", F.lit(0)), "start")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = Packer(SHARED_SEQUENCES + (TaskContext.get().partitionId() << 40))
@@ -232,10 +247,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         packer.finish()
         yield finished()
 
-    # The doc_id spreads texts with equal terms, such as copies, over several tasks.
-    order = ["_theme", "doc_id", "start"]
-    related = (rest.select("doc_id", "start", "ids", "doc_tokens", theme("ids").alias("_theme"))
-               .repartitionByRange(*order).sortWithinPartitions(*order))
+    # Borders come from a sample of rows.  Spark's own range partitioning would describe all texts for it.
+    ranges = min(-(-texts // RANGE_DOCUMENTS), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    chosen = F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(1, texts // (BORDER_SAMPLE * ranges)))) == 0
+    sample = sorted(bytes(row[0]) for row in rest.where(chosen).select(themed([]).getField("theme")).collect())
+    borders = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
+    related = (rest.select("doc_id", "start", "ids", "doc_tokens", themed(borders).alias("_placed"))
+               .repartition("_placed.range").sortWithinPartitions("_placed.theme").drop("_placed"))
     return whole.unionByName(related.mapInPandas(run, PIECE))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storemart.llm.vectors import usable
+from storemart.session import stash
 
 QUERY_BLOCK = 16384   # queries sent to every task at once
 BUCKET_ROWS = 1024
@@ -79,7 +80,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     queries is asked once, with its smallest vector.
 
     Every block of queries is a broadcast of at most about ``QUERY_BLOCK``
-    rows and meets each candidate once, where it is stored.
+    rows and meets each candidate once, where it is stored.  Blocks follow one
+    another, and each is released before the next is sent.
     """
     spark = vectors.sparkSession
     asked = (queries.where("vec_id is not null and vector is not null").groupBy("vec_id")
@@ -111,9 +113,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
                 yield pd.DataFrame({"query_id": query_ids[query], "vec_id": best.ids[query, place],
                                     "score": best.scores[query, place].astype(np.int64)})
 
-            found = found.unionByName(
+            found = found.unionByName(stash(
                 vectors.where((F.size("vector") == size) & F.col("vec_id").isNotNull())
-                .select("vec_id", "vector").mapInPandas(search, "query_id long, vec_id long, score long"))
+                .select("vec_id", "vector").mapInPandas(search, "query_id long, vec_id long, score long"), "matches"))
+            sent.destroy()  # the matches are stored, so no lost executor asks for the block again
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

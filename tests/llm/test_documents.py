@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from storemart.llm.bpe import ChunkEncoder, encode_documents, tokenizer_path
 from storemart.llm.near_duplicates import (MARGIN, SAMPLES, near_duplicates, odd_sketch, one_of_each_group,
                                            sketch_similarity)
-from storemart.llm.packing import WINDOW, pack_documents
+from storemart.llm.packing import WINDOW, Corpus, LexicalIndex, pack_documents
 from storemart.llm.secret_scan import redact_secrets, scan_secrets
 from storemart.llm.url_filters import judge_urls
 
@@ -158,3 +158,21 @@ def test_longest_rule_wins(spark):
     assert [(r["rule"], r["verdict"]) for r in rows] == [(rule, verdicts[rule]) for rule in cases.values()]
     assert judge_urls(pages.limit(0), rules).collect() == []
     assert {r["verdict"] for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_neighbours_equal_plain_bm25():
+    rng = np.random.default_rng(9)
+    texts = [rng.integers(0, 300, rng.integers(1, 80)).astype(np.uint32) ** 2 // 300 for _ in range(60)]
+    found_in = np.array([sum(term in text for text in texts) for term in range(300)])
+    mean_length = np.mean([len(text) for text in texts])
+    index = LexicalIndex(texts, Corpus(len(texts), mean_length, found_in))
+    for seed in range(60):
+        scores = np.zeros(60)
+        for term in set(texts[seed].tolist()):
+            rarity = np.log((60 - found_in[term] + 0.5) / (found_in[term] + 0.5))
+            for i, text in enumerate(texts):
+                count = (text == term).sum()
+                if rarity > 0 and count:
+                    scores[i] += rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / mean_length))
+        found = index.neighbours(seed)
+        assert sorted(found) == list(range(60)) and np.allclose(scores[found], np.sort(scores)[::-1])
