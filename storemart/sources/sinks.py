@@ -1,4 +1,4 @@
-"""Publishing models: as SQL views, or as stored Parquet tables."""
+"""Publishing models: as SQL views, or as stored tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storemart.sources.tables import StoredTable
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model to SQL under ``name`` without storing it."""
@@ -13,20 +15,20 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Replace a stored table in full.
+def write_table(df: DataFrame, target: str) -> None:
+    """Replace a stored table in full, at once: until then readers find the old one.
 
     Parquet keeps the declared types (timestamps without zone stay so).
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    StoredTable(df.sparkSession, target).replace(df)
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame:
     """Read a table stored by :func:`write_table`."""
-    return spark.read.parquet(target)
+    stored = StoredTable(spark, target).read()
+    if stored is None:
+        raise FileNotFoundError(f"no table is stored at {target}")
+    return stored
 
 
 def mart_path(warehouse: str, name: str) -> str:

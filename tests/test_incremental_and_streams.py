@@ -184,13 +184,13 @@ def test_incremental_load_ignores_session_time_zone(spark):
 
 def test_load_continues_the_table_of_the_full_build(spark):
     """A load after a full build keeps its rows, reads only touched buckets and adds few files."""
-    from storemart.operators.incremental import BUCKET_COLUMN, delete_insert, replace_table
+    from storemart.operators.incremental import BUCKET_COLUMN, delete_insert, read_target, replace_table
     target = new_work_dir(spark, "events")
     table = spark.range(4000).withColumn("value", F.lit("old"))
     replace_table(table.repartition(8), target, "id", bucket_size=100)
-    assert len(spark.read.parquet(target).inputFiles()) == 40
+    assert len(read_target(spark, target).inputFiles()) == 40
     delete_insert(spark, target, spark.range(3950, 4050, 1, 8).withColumn("value", F.lit("new")), "id", bucket_size=100)
-    stored = spark.read.parquet(target)
+    stored = read_target(spark, target)
     assert len(stored.inputFiles()) == 41
     assert {tuple(r) for r in stored.groupBy("value").count().collect()} == {("old", 3950), ("new", 100)}
     plan = stored.where(F.col(BUCKET_COLUMN).isin([39, 40]))._jdf.queryExecution().executedPlan().toString()
