@@ -21,6 +21,7 @@ from storemart.plans.forecast import forecast_accuracy, forecast_daily_units
 from storemart.plans.backlog import daily_order_backlog as run_backlog
 from storemart.plans.customer_master import customer_master as run_customer_master
 from storemart.plans.models import MART_NAMES, SHARED_INPUTS, ShopModels
+from storemart.plans.quarantine import quarantine_invalid_rows as run_quarantine
 from storemart.plans.refresh import refresh_marts as run_refresh
 from storemart.plans.revenue_bridge import revenue_bridge as run_revenue_bridge
 from storemart.plans.sentiment import score_reviews
@@ -211,6 +212,12 @@ def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     return run_ingest(spark, folder, new_work_dir(spark, "raw"))
 
 
+def quarantine_invalid_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rejected rows of the raw tables with the reason.  Valid and rejected rows are stored
+    apart under ``target``, by default a fresh folder in the shared folder."""
+    return run_quarantine(RawTables(spark, folder), target or new_work_dir(spark, "quarantine"))
+
+
 def product_demand_forecast(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Four-week daily unit forecast per product from completed orders."""
     return forecast_daily_units(models(spark, folder, **params).completed_order_lines)
