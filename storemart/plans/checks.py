@@ -1,9 +1,9 @@
 """Data-quality reports over the raw tables, staging models and marts.
 
 The column-level tests of one table are evaluated together in a single
-aggregation (``count_if`` per test), uniqueness in one grouped aggregation
-per column, and references by pre-aggregated anti joins, so the whole suite
-reads each table a handful of times however many tests it declares.
+aggregation (``count_if`` per test), and uniqueness in one grouped aggregation
+per column.  Reports list missing references by pre-aggregated anti joins; the suite,
+which only counts them, looks them up in the same pass as the column-level tests.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from storemart.functions.classifiers import LIFECYCLE_EVENT_TYPES
 from storemart.functions.macros import hours_between, ntz_literal
 from storemart.operators.joins import distinct_by_key
+from storemart.operators.keysets import key_set, with_membership
 from storemart.operators.quality import (
     accepted_range_violations,
     range_condition,
@@ -26,6 +27,7 @@ from storemart.operators.quality import (
 )
 from storemart.plans.intermediate import PAYMENT_SUMMARY_INPUT
 from storemart.plans.marts import fct_orders as build_fct_orders
+from storemart.session import stash
 from storemart.sources.raw import RawTables
 from storemart.sources.schemas import RAW_TABLES, TABLES_WITH_REPEATS
 
@@ -358,10 +360,13 @@ def run_suite(tables: dict[str, DataFrame], tests: tuple[DataTest, ...] = SUITE_
     Output columns: table, column, test, failures, status ('pass' when no
     row fails).  ``unique`` counts repeated values, ``accepted_values``
     distinct bad values, the others offending rows.  Row-level tests of one
-    table share one aggregation.
+    table share one aggregation.  So do its reference tests: they look keys up in
+    bitmaps of the parents' keys, each of which is built once for all tests.
     """
     frames: list[DataFrame] = []
     by_table: dict[str, list[tuple[int, DataTest, Column]]] = {}
+    parents: dict[tuple[str, str], DataFrame] = {}
+    looked_up = dict(tables)
     for i, test in enumerate(tests):
         c = F.col(test.column)
         if test.test == "not_null":
@@ -373,10 +378,18 @@ def run_suite(tables: dict[str, DataFrame], tests: tuple[DataTest, ...] = SUITE_
             lo, hi, inclusive = test.arg
             by_table.setdefault(test.table, []).append(
                 (i, test, F.count_if(range_condition(test.column, lo, hi, inclusive))))
+        elif test.test == "relationships":
+            if test.arg not in parents:
+                parent, field = test.arg
+                parents[test.arg] = stash(key_set(tables[parent], field), f"keys-{parent}")
+            looked_up[test.table] = with_membership(looked_up[test.table], test.column, parents[test.arg],
+                                                    {"known": f"_known{i}"})
+            by_table.setdefault(test.table, []).append(
+                (i, test, F.count_if(c.isNotNull() & ~F.col(f"_known{i}"))))
         else:
             frames.append(_standalone_test(tables, i, test))
     for table, items in by_table.items():
-        frames.append(tables[table].select(F.inline(F.array(*[
+        frames.append(looked_up[table].select(F.inline(F.array(*[
             F.struct(F.lit(i).alias("seq"), F.lit(t.table).alias("table"),
                      F.lit(t.column).alias("column"), F.lit(t.test).alias("test"),
                      agg.cast("bigint").alias("failures"))
@@ -388,20 +401,15 @@ def run_suite(tables: dict[str, DataFrame], tests: tuple[DataTest, ...] = SUITE_
 
 def _standalone_test(tables: dict[str, DataFrame], seq: int, test: DataTest) -> DataFrame:
     df = tables[test.table]
-    rows = F.count(F.lit(1))
     if test.test == "unique":
         failing = unique_violations(df, test.column, test.table)
-    elif test.test == "relationships":
-        parent, field = test.arg
-        failing = relationship_violations(df, test.column, tables[parent], field, test.table)
-        rows = F.coalesce(F.sum("occurrences"), F.lit(0))
     elif test.test == "completed_orders_have_payment":
         failing = completed_without_payment(df, tables["stg_payments"])
     elif test.test == "no_negative_order_totals":
         failing = negative_order_totals(df)
     else:
         raise ValueError(f"unknown test {test.test}")
-    return failing.agg(rows.cast("bigint").alias("failures")).select(
+    return failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
         F.lit(seq).alias("seq"), F.lit(test.table).alias("table"),
         F.lit(test.column).alias("column"), F.lit(test.test).alias("test"), "failures")
 
