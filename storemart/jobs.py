@@ -22,6 +22,7 @@ from storemart.plans.backlog import daily_order_backlog as run_backlog
 from storemart.plans.customer_master import customer_master as run_customer_master
 from storemart.plans.models import MART_NAMES, SHARED_INPUTS, ShopModels
 from storemart.plans.quarantine import quarantine_invalid_rows as run_quarantine
+from storemart.plans.refresh import continue_marts
 from storemart.plans.refresh import refresh_marts as run_refresh
 from storemart.plans.revenue_bridge import revenue_bridge as run_revenue_bridge
 from storemart.plans.sentiment import score_reviews
@@ -207,6 +208,12 @@ def refresh_marts(spark: SparkSession, folder: str, warehouse: str | None = None
                        warehouse or os.path.join(shared_dir(spark), "marts"))
 
 
+def refresh_marts_continued(spark: SparkSession, folder: str, warehouse: str | None = None, **params) -> DataFrame:
+    """The regular run after an earlier one: seven marts are replaced, the event fact takes
+    in newer events, and the report says what changed in each mart."""
+    return continue_marts(spark, models(spark, folder, **params), warehouse or os.path.join(shared_dir(spark), "marts"))
+
+
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ten raw tables unchanged in a fresh raw-layer folder."""
     return run_ingest(spark, folder, new_work_dir(spark, "raw"))

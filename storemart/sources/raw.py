@@ -119,6 +119,10 @@ class RawTables:
             self._cache[table] = read_raw(self.spark, self.location, table, self.strict)
         return self._cache[table]
 
+    def replaced(self, **tables: DataFrame) -> RawTables:
+        """The same tables, but for those given, such as the rows known at an earlier time."""
+        return RawTables(self.spark, self.location, self.strict, {**self._cache, **tables})
+
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)

@@ -38,15 +38,22 @@ class StoredTable:
     def read(self, version: int | None = None) -> DataFrame | None:
         """The rows of a version, by default the current one; None before the first write."""
         version = version or self.version()
-        if version is None:
-            return None
-        record = self.log.read(version)
+        return None if version is None else self._rows(self.log.read(version))
+
+    def differing(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of two versions without the files that both of them hold."""
+        records = [self.log.read(version) for version in (old, new)]
+        shared = set(records[0]["parts"]) & set(records[1]["parts"])
+        first, second = (self._rows(record, shared) for record in records)
+        return first, second
+
+    def _rows(self, record: dict, leave_out: set[str] = frozenset()) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
-        if not record["parts"]:
-            return self.spark.createDataFrame([], schema)
         data = os.path.join(self.target, "data")
-        return (self.spark.read.schema(schema).option("basePath", data)
-                .parquet(*[os.path.join(data, part) for part in record["parts"]]).drop(WRITE_COLUMN))
+        paths = [os.path.join(data, part) for part in record["parts"] if part not in leave_out]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", data).parquet(*paths).drop(WRITE_COLUMN)
 
     def replace(self, df: DataFrame) -> int:
         """Make ``df`` the whole table."""
