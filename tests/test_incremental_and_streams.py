@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from storemart.plans import events as loads
@@ -195,3 +197,45 @@ def test_load_continues_the_table_of_the_full_build(spark):
     assert {tuple(r) for r in stored.groupBy("value").count().collect()} == {("old", 3950), ("new", 100)}
     plan = stored.where(F.col(BUCKET_COLUMN).isin([39, 40]))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [key_bucket" in plan
+
+
+def test_repair_equals_a_full_build(spark):
+    """Late events come in, neighbours are corrected and other orders' buckets stay."""
+    o, c, i = _context(spark)
+    rows = EVENTS + [(20, None, "placed", None, _h(0)), (21, None, "placed", None, _h(-1)), (12, 3, "placed", None, _h(0))]
+    first, second = (_events(spark, [e for e in rows if late == (e[0] in (6, 7, 8, 9, 21))]) for late in (False, True))
+    target = new_work_dir(spark, "events")
+    loads.load_order_events(spark, first, o, c, i, target)
+    loads.load_order_events(spark, second, o, c, i, target)
+    before = {r[0]: r for r in _rows(loads.stored_order_events(spark, target))}
+    repaired = loads.repair_order_events(spark, second, _events(spark, rows), o, c, i, target)
+    after = _rows(loads.stored_order_events(spark, target))
+    assert after == _rows(fct_order_events(stg_order_events(_events(spark, rows)), o, c, i))
+    expected = {}
+    for row in after:
+        late, corrected = expected.get(row[1], (0, 0))
+        expected[row[1]] = late + (row[0] not in before), corrected + (row[0] in before and before[row[0]] != row)
+    assert {r[0]: tuple(r)[1:] for r in repaired.collect()} == {k: v for k, v in expected.items() if any(v)}
+    assert expected[1][0] == 1 and expected[None] == (1, 1) and expected[3] == (0, 0)
+    assert loads.repair_order_events(spark, second, _events(spark, rows), o, c, i, target).isEmpty()
+
+
+def test_a_stream_stopped_while_loading_loses_no_event(spark, monkeypatch):
+    """The process ends after the files of a micro-batch are written, before they count."""
+    from storemart.sources.commits import CommitLog
+    o, c, i = _context(spark)
+    source = _write_files(spark, [[e for e in EVENTS if e[0] <= 5]])
+    target, checkpoint = new_work_dir(spark, "events"), new_work_dir(spark, "checkpoint")
+
+    def run():
+        streams.start_event_fact_stream(spark, source, target, checkpoint, context=lambda: (o, c, i)).awaitTermination()
+
+    run()
+    _events(spark, [e for e in EVENTS if e[0] > 5]).write.mode("append").parquet(source)
+    with monkeypatch.context() as patch:
+        patch.setattr(CommitLog, "append", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert {r[0] for r in _rows(loads.stored_order_events(spark, target))} == {1, 2, 3, 4, 5}
+    run()
+    assert {r[0] for r in _rows(loads.stored_order_events(spark, target))} == {1, 2, 3, 4, 5, 6, 7, 9}
