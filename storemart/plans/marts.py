@@ -135,15 +135,38 @@ def fct_orders(orders: DataFrame, items_enriched: DataFrame, payments: DataFrame
             ))
 
 
+ORDER_SUMS = ("order_total", "amount_paid", "gross_margin", "total_quantity")
+
+
+def summed_orders(orders_fact: DataFrame) -> DataFrame:
+    """Orders summed by customer, status and day, with their number as ``order_count``.
+
+    The customer, daily and monthly marts take these rows in place of single orders.
+    """
+    sums = [F.sum(c).cast(orders_fact.schema[c].dataType).alias(c) for c in ORDER_SUMS]
+    return orders_fact.groupBy("customer_id", "order_status", "order_date").agg(
+        _order_count(orders_fact).alias("order_count"), *sums)
+
+
+def _order_count(orders: DataFrame) -> Column:
+    """Number of orders in a group, over single or summed orders."""
+    return F.sum("order_count") if "order_count" in orders.columns else F.count(F.lit(1))
+
+
+def _mean_total(orders: DataFrame) -> Column:
+    """Mean order total in a group; the order fact has no NULL totals."""
+    return F.sum("order_total").cast("double") / _order_count(orders).cast("double")
+
+
 def dim_customers(customers: DataFrame, orders_fact: DataFrame,
                   as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension: lifetime value over stored orders of any status,
     segment, revenue tier and days since the last order as of ``as_of``."""
     life = orders_fact.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lifetime_orders"),
+        _order_count(orders_fact).alias("lifetime_orders"),
         money_sum("order_total").alias("lifetime_revenue"),
         money_sum("gross_margin").alias("lifetime_margin"),
-        mean("order_total").alias("avg_order_value"),
+        _mean_total(orders_fact).alias("avg_order_value"),
         F.sum("total_quantity").cast("bigint").alias("lifetime_items"),
         F.count_distinct(month_start("order_date")).alias("active_months"),
         F.min("order_date").alias("first_order_date"),
@@ -346,16 +369,24 @@ def fct_daily_sales(spark: SparkSession, orders_fact: DataFrame,
     the windows then run over one row per calendar day.
     """
     first, stop = _as_date(start), _as_date(end)
-    daily = (completed_orders(orders_fact)
-             .where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(stop)))
-             .groupBy("order_date").agg(
-                 F.count(F.lit(1)).alias("d_orders"),
-                 F.count_distinct("customer_id").alias("d_customers"),
-                 money_sum("order_total").alias("d_revenue"),
-                 money_sum("amount_paid").alias("d_collected"),
-                 money_sum("gross_margin").alias("d_margin"),
-                 F.sum("total_quantity").cast("bigint").alias("d_items"),
-                 mean("order_total").alias("d_aov")))
+    in_spine = (F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(stop))
+    return calendar_sales(spark, day_totals(orders_fact.where(in_spine)), first, stop)
+
+
+def day_totals(orders_fact: DataFrame) -> DataFrame:
+    """Completed orders by day, for the days that have any."""
+    return completed_orders(orders_fact).groupBy("order_date").agg(
+        _order_count(orders_fact).alias("d_orders"),
+        F.count_distinct("customer_id").alias("d_customers"),
+        money_sum("order_total").alias("d_revenue"),
+        money_sum("amount_paid").alias("d_collected"),
+        money_sum("gross_margin").alias("d_margin"),
+        F.sum("total_quantity").cast("bigint").alias("d_items"),
+        _mean_total(orders_fact).alias("d_aov"))
+
+
+def calendar_sales(spark: SparkSession, daily: DataFrame, first: dt.date, stop: dt.date) -> DataFrame:
+    """The daily sales mart over :func:`day_totals`, one row for each day in ``[first, stop)``."""
     spine = dim_dates(spark, first, stop).select(F.col("date_key").alias("sale_date"))
     zero_l = F.lit(0).cast("bigint")
     zero_m = F.lit(0).cast("decimal(18,2)")
@@ -385,12 +416,12 @@ def monthly_revenue(orders_fact: DataFrame) -> DataFrame:
     month; every month with a completed order, inside the spine or not."""
     return (completed_orders(orders_fact)
             .groupBy(month_start("order_date").alias("month")).agg(
-                F.count(F.lit(1)).alias("total_orders"),
+                _order_count(orders_fact).alias("total_orders"),
                 F.count_distinct("customer_id").alias("unique_customers"),
                 money_sum("order_total").alias("gross_revenue"),
                 money_sum("amount_paid").alias("collected_revenue"),
                 money_sum("gross_margin").alias("total_margin"),
-                mean("order_total").alias("avg_order_value"),
+                _mean_total(orders_fact).alias("avg_order_value"),
                 F.sum("total_quantity").cast("bigint").alias("items_sold"))
             .withColumn("margin_pct", safe_divide("total_margin",
                                                   F.nullif(F.col("gross_revenue"), F.lit(0))))

@@ -60,13 +60,14 @@ class StoredTable:
         before = self.version()
         return self._commit(df, [self._write(df)], before)
 
-    def replace_buckets(self, df: DataFrame, touched: list[int] | None = None) -> int:
+    def replace_buckets(self, df: DataFrame, touched: list[int] | None = None, base: int | None = None) -> int:
         """Make ``df`` the content of the ``touched`` buckets, or of the whole table.
 
-        ``df`` has the column ``key_bucket`` and may read the current version.
+        ``df`` has the column ``key_bucket`` and may read stored versions.  Other buckets
+        stay as in version ``base``, by default the current one.
         """
         before = self.version()
-        kept = [] if touched is None or before is None else self.log.read(before)["parts"]
+        kept = [] if touched is None or before is None else self.log.read(base or before)["parts"]
         gone = {f"{BUCKET_COLUMN}={bucket}" for bucket in touched or ()}
         part = self._write(df, bucketed=True)
         # Only the names of the sub-folders are needed, so no column is read.

@@ -20,6 +20,7 @@ from storemart.plans.staging import (
 )
 from storemart.session import new_work_dir
 from storemart.sources.schemas import RAW_SCHEMAS
+from storemart.sources.tables import StoredTable
 from storemart.streaming import events as streams
 
 T0 = dt.datetime(2024, 1, 1, 10, 0)
@@ -239,3 +240,18 @@ def test_a_stream_stopped_while_loading_loses_no_event(spark, monkeypatch):
     assert {r[0] for r in _rows(loads.stored_order_events(spark, target))} == {1, 2, 3, 4, 5}
     run()
     assert {r[0] for r in _rows(loads.stored_order_events(spark, target))} == {1, 2, 3, 4, 5, 6, 7, 9}
+
+
+def test_seen_events_take_few_bits_and_change_nothing_when_repeated(spark):
+    states = streams.LatestStates(spark, new_work_dir(spark, "state"))
+    events = spark.range(1, 20_001, 1, 1).select(
+        "id", (F.col("id") % 5000).alias("order_id"), F.lit("placed").alias("event_type"),
+        F.lit(None).cast("string").alias("event_data"), F.lit(_h(0)).cast("timestamp_ntz").alias("created_at"))
+    for batch in (events.where("id > 9000"), events.where("id < 12000"), events):
+        states.load(batch)
+    rows = states.read().collect()
+    assert len(rows) == 5000 and {r["events_seen"] for r in rows} == {4}
+    assert all(r["latest_event_id"] == 15_000 + (r["order_id"] or 5000) for r in rows)
+    seen = StoredTable(spark, states.seen)
+    assert seen.version() == 2   # the third batch held nothing new
+    assert seen.read().count() <= 20_000 / 64 + 2   # rows of two whole numbers for 64 events
