@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemart.llm.samples import pieces, remainder, text_window
+from storemart.llm.samples import LONGEST_EXAMPLE, pieces, remainder
 from storemart.llm.shingles import mix64
 
-TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 4000, 400
+TEXTS_PER_LANGUAGE = 100
 ROUNDS, RATE, DECAY = 30, 0.5, 1e-3
 CHAIN_WORDS, SWITCH_WORDS = 64, 16
 SLOTS = 1 << 16  # weights for each kind of feature
@@ -115,17 +115,25 @@ class LanguageModel:
         """
         words = Words(texts)
         counts = np.bincount(words.text, minlength=len(texts))
-        starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
-        full = np.flatnonzero(counts >= 2 * SWITCH_WORDS)
-        if not len(full):
-            full = np.flatnonzero(counts)
-        if not len(full):
+        starts, size = np.concatenate(([0], np.cumsum(counts)[:-1])), 2 * SWITCH_WORDS
+        full = np.flatnonzero(counts >= size)
+        if len(full):   # runs of ``size`` words that cover each text; the last two may overlap
+            runs = -(-counts[full] // size)
+            own = np.repeat(full, runs)
+            number = np.arange(len(own)) - np.repeat(np.cumsum(runs) - runs, runs)
+            first, room = starts[own] + np.minimum(number * size, counts[own] - size), np.full(len(own), size)
+        else:
+            own = np.flatnonzero(counts)
+            first, room = starts[own], counts[own]
+        if not len(own):
             return self
         rng = np.random.default_rng(5)
-        partner = np.where(rng.random(len(full)) < 0.5, full, rng.permutation(full))
-        run = np.arange(SWITCH_WORDS)
-        chains = np.concatenate([starts[full][:, None] + run % counts[full][:, None],
-                                 starts[partner][:, None] + (SWITCH_WORDS + run) % counts[partner][:, None]], axis=1)
+        each = np.arange(len(own))
+        partner = np.where(rng.random(len(own)) < 0.5, each, rng.permutation(each))
+        step = np.arange(SWITCH_WORDS)
+        chains = np.concatenate([
+            first[:, None] + step % room[:, None],
+            first[partner][:, None] + (SWITCH_WORDS + step) % room[partner][:, None]], axis=1)
         gold = np.array([self.languages.index(label) for label in labels])[words.text]
         truth = np.eye(len(self.languages))[gold]
         seen = np.zeros_like(self.transitions)
@@ -190,11 +198,21 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Learn from windows of at most ``TRAINING_DOCUMENTS`` labelled texts."""
-    sample = (docs.where("text is not null and lang is not null")
-              .select(text_window("text", TRAINING_CHARACTERS).alias("text"), "lang")
-              .orderBy(F.xxhash64("text"), "text", "lang").limit(TRAINING_DOCUMENTS).toPandas())
-    return LanguageModel(sorted(set(sample["lang"]))).fit(list(sample["text"]), list(sample["lang"]))
+    """Learn from about ``TEXTS_PER_LANGUAGE`` whole texts of every language that occurs.
+
+    Texts of more than ``LONGEST_EXAMPLE`` characters are not chosen.  The others are
+    chosen by their hash where they are stored, so few more than needed leave the tasks.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & (F.length("text") <= LONGEST_EXAMPLE)).select("text", "lang")
+    counts = usable.groupBy("lang").count().collect()
+    if not counts:
+        return LanguageModel([])
+    shares = docs.sparkSession.createDataFrame(
+        [(row["lang"], min(1.0, 2 * TEXTS_PER_LANGUAGE / row["count"])) for row in counts], "lang string, share double")
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    chosen = usable.join(shares, "lang").where(place < F.col("share")).select("text", "lang", place.alias("place"))
+    sample = chosen.distinct().toPandas().sort_values(["place", "text", "lang"]).groupby("lang").head(TEXTS_PER_LANGUAGE)
+    return LanguageModel(sorted(row["lang"] for row in counts)).fit(list(sample["text"]), list(sample["lang"]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.llm.grouping import block_pairs, components
+from storemart.llm.samples import free_name
 from storemart.llm.shingles import mix64, shingle_set
 from storemart.session import stash
 
@@ -210,6 +211,17 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates of an earlier one (five-word shingles)."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """The documents without near-duplicates of an earlier one (five-word shingles).
+
+    Of each group the document with the smallest doc_id stays, and of rows that share
+    a doc_id only one.  Rows without doc_id and texts without words all stay.
+    """
+    found = stash(near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows")), "groups")
+    own = free_name(docs, "_own_id")
+    leaving = found.where("not kept or rows > 1").select(F.col("doc_id").alias(own))
+    repeated = found.where("kept and rows > 1").select(F.col("doc_id").alias(own))
+    rest = docs.join(leaving, docs["doc_id"] == F.col(own), "left_anti")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(docs.join(repeated, docs["doc_id"] == F.col(own), "left_semi").dropDuplicates(["doc_id"]))

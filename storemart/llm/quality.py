@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemart.llm.samples import labelled_sample, pieces, remainder, text_window, without_copies
+from storemart.llm.samples import LONGEST_EXAMPLE, labelled_sample, pieces, remainder, without_copies
 
-SAMPLE_PER_CLASS, TRAINING_CHARACTERS = 1500, 6000
+SAMPLE_PER_CLASS = 1500
 FILTERS, WIDTH, STRIDE = 8, 6, 2
 CHUNK = 256           # filter positions pooled together
 LONGEST_REPEAT = 32   # bytes between repetitions that the second channel notices
@@ -62,16 +62,20 @@ class QualityNetwork:
         return data, again
 
     def _responses(self, data: np.ndarray, again: np.ndarray) -> np.ndarray:
-        """Filter responses by chunk, place and filter."""
+        """Filter responses by half chunk, place and filter."""
         out = again[:, None] * self.parts["repeat"] + self.parts["shift"]
         for j in range(WIDTH):
             out += self.parts["bytes"][j].take(data[j:j + len(again) * STRIDE:STRIDE], axis=0)
-        return out.reshape(-1, CHUNK, FILTERS)
+        return out.reshape(-1, CHUNK // 2, FILTERS)
 
     def pooled(self, text: str) -> np.ndarray:
-        """Largest response of each filter in each chunk, at least 0."""
-        return np.concatenate([np.maximum(self._responses(*self.inputs(part)).max(axis=1), 0)
-                               for part in pieces(text, PIECE)] or [np.zeros((1, FILTERS), np.float32)])
+        """Largest response of each filter in each chunk, at least 0.
+
+        Each chunk begins in the middle of the one before it.
+        """
+        halves = (self._responses(*self.inputs(part)).max(axis=1) for part in pieces(text, PIECE))
+        return np.concatenate([np.maximum(np.maximum(half[1:], half[:-1]), 0) for half in halves]
+                              or [np.zeros((1, FILTERS), np.float32)])
 
     def score(self, text: str | None) -> float:
         chunks = self.pooled(text or "")
@@ -84,18 +88,19 @@ class QualityNetwork:
         for data, again, y in examples:
             responses = self._responses(data, again)
             place = responses.argmax(axis=1)
-            chunk = np.arange(len(place))[:, None]
-            best = responses[chunk, place, each]
+            half = np.arange(len(place))[:, None]
+            best, at = responses[half, place, each], half * (CHUNK // 2) + place
+            later = best[1:] > best[:-1]
+            best, at = np.where(later, best[1:], best[:-1]), np.where(later, at[1:], at[:-1])
             pooled = np.maximum(best, 0)
             top = pooled.argmax(axis=0)
             joined = np.concatenate([pooled.mean(axis=0), pooled[top, each]])
             error = 1 / (1 + np.exp(-np.clip(joined @ self.parts["dense"] + self.parts["bias"][0], -30, 30))) - y
             slopes["dense"] += error * joined
             slopes["bias"] += error
-            back = np.tile(error * self.parts["dense"][:FILTERS] / len(place), (len(place), 1))
+            back = np.tile(error * self.parts["dense"][:FILTERS] / len(best), (len(best), 1))
             back[top, each] += error * self.parts["dense"][FILTERS:]
             back *= best > 0
-            at = chunk * CHUNK + place
             slopes["shift"] += back.sum(axis=0)
             slopes["repeat"] += (back * again[at]).sum(axis=0)
             for j in range(WIDTH):
@@ -130,9 +135,12 @@ class QualityNetwork:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityNetwork:
-    """Learn from windows of at most ``SAMPLE_PER_CLASS`` good and as many bad texts."""
-    sample = without_copies(labelled_sample(docs, labels, "quality", SAMPLE_PER_CLASS)).select(
-        text_window("text", TRAINING_CHARACTERS).alias("text"), "y").orderBy("text", "y").toPandas()
+    """Learn from at most ``SAMPLE_PER_CLASS`` good and as many bad whole texts.
+
+    Texts of more than ``LONGEST_EXAMPLE`` characters are not chosen.
+    """
+    chosen = labelled_sample(docs.where(F.length("text") <= LONGEST_EXAMPLE), labels, "quality", SAMPLE_PER_CLASS)
+    sample = without_copies(chosen).orderBy("text", "y").toPandas()
     return QualityNetwork().fit(list(sample["text"]), list(sample["y"]))
 
 

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from storemart.llm.shingles import mix64, shingle_set
 
+LONGEST_EXAMPLE = 200_000   # characters; longer texts are not chosen for training, which bounds its memory
+
 
 def remainder(doc_id: str | Column, parts: int) -> Column:
     """Which of ``parts`` folds a document belongs to."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % parts
 
 
-def text_window(text: str, size: int) -> Column:
-    """At most ``size`` characters of a text, from a place its content decides."""
-    room = F.greatest(F.length(text) - size, F.lit(0)) + 1
-    return F.substr(F.col(text), (F.pmod(F.xxhash64(text), room) + 1).cast("int"), F.lit(size))
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one, that no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:

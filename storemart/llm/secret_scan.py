@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,13 +102,15 @@ def _length_group(run: str) -> int:
 def _key_runs(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, bool]]:
     """Long runs of key characters, cut where known secrets begin and end.
 
-    Gives start, end and whether the part lies in a known secret.  A separator
+    ``known`` is ordered by start.  Gives start, end and whether the part lies in a known secret.  A separator
     between a known secret and its neighbour belongs to neither.
     """
+    starts = [start for _, start, _ in known]
+    reach = list(accumulate((end for _, _, end in known), max))   # how far the secrets up to each one go
     for found in KEY_RUN.finditer(text):
         at, last = found.span()
         parts = []
-        for _, start, end in known:
+        for _, start, end in known[bisect_right(reach, at):bisect_left(starts, last)]:
             if start < last and at < end:
                 parts += [(at, start - (start > at and text[start - 1] in SEPARATORS), False),
                           (max(at, start), min(end, last), True)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from storemart.llm.bpe import ChunkEncoder, encode_documents, tokenizer_path
 from storemart.llm.near_duplicates import (MARGIN, SAMPLES, near_duplicates, odd_sketch, one_of_each_group,
                                            sketch_similarity)
 from storemart.llm.packing import WINDOW, Corpus, LexicalIndex, pack_documents
-from storemart.llm.secret_scan import redact_secrets, scan_secrets
+from storemart.llm.secret_scan import redact_secrets, scan_secrets, secrets_in
 from storemart.llm.url_filters import judge_urls
 
 ODD_TEXTS = [None, "", " ", "a", "x" * 5000, " a  b\n\n" * 400, "hi <|endoftext|> it's 12three" * 40, "日本語です" * 300,
@@ -146,6 +147,23 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.where("doc_id is null").count() == 1
 
 
+def test_one_row_of_each_document_stays(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, text, 0), (1, text, 0), (2, text + " end", 0), (3, None, 0), (3, None, 0), (4, "alone", 0), (None, text, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _own_id int")
+    kept = one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "3", "4", "None"]
+
+
+def test_many_secrets_in_one_text_take_linear_time():
+    rng = random.Random(2)
+    line = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(50_000)]   # made-up hashes
+    started = time.process_time()
+    assert len(secrets_in("\n".join(line), {})) == len(line)
+    assert time.process_time() - started < 30
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("org/", "block"), ("a.org/x/", "allow"), ("b.a.org/x/y/", "block")],
                                   "key string, verdict string")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storemart.llm.language_id import LanguageModel, identify_languages
-from storemart.llm.quality import QualityNetwork, fit_quality_model, quality_scores
+from storemart.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from storemart.llm.quality import CHUNK, QualityNetwork, fit_quality_model, quality_scores
 from storemart.llm.toxicity import Lexicon, ToxicityModel, fit_toxicity_model, quotations, toxicity_scores
 
 ENGLISH = "the house of their mother was warm with light and they were reading there".split()
@@ -120,3 +121,24 @@ def test_languages_with_switches_and_odd_rows(spark):
     assert [r["lang_pred"] for r in found] == ["en", "de", "und", "und", "und", "de", "en"]
     assert all(0 <= r["score"] <= 1 for r in found) and 0.6 < found[1]["score"] < 0.95
     assert {r[1] for r in identify_languages(docs, LanguageModel([])).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned_from_whole_texts(spark):
+    rng = random.Random(3)
+    rare = "huset deres mor var varmt og de leste der inne om natten".split()
+    rows = [(sentence(ENGLISH, rng, 60), "en") for _ in range(600)] + [(None, "xx"), ("no label", None)]
+    rows += [("1 2 3 " * 100 + sentence(rare, rng, 60), "no") for _ in range(5)]   # telling words come late
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = fit_language_model(docs)
+    assert model.languages == ["en", "no"]
+    assert model.predict(sentence(rare, rng))[0] == "no" and model.predict(sentence(ENGLISH, rng))[0] == "en"
+    assert fit_language_model(docs.limit(0)).languages == []
+
+
+def test_quality_pools_over_chunks_that_overlap():
+    network = QualityNetwork()
+    text = "".join(random.Random(1).choices("abcdefgh ", k=5000))
+    data, again = network.inputs(text)
+    responses = np.concatenate(list(network._responses(data, again)))
+    chunks = [responses[at:at + CHUNK] for at in range(0, len(responses) - CHUNK // 2, CHUNK // 2)]
+    assert np.allclose(network.pooled(text), [np.maximum(chunk.max(axis=0), 0) for chunk in chunks])
