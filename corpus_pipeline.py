@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storemart.llm.near_duplicates import one_of_each_group
 from storemart.llm.packing import pack_documents
 from storemart.llm.quality import fit_quality_model, quality_scores
+from storemart.llm.samples import free_name
 from storemart.llm.secret_scan import redact_secrets
 from storemart.llm.toxicity import fit_toxicity_model, toxicity_scores
 from storemart.session import stash
@@ -23,13 +24,15 @@ MOST_TOXIC, LEAST_QUALITY = 0.5, 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less likely toxic than ``MOST_TOXIC``, as learned from the labels."""
     model = fit_toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity_scores(docs, model, "_score").where(F.col("_score") < MOST_TOXIC).select(docs.columns)
+    score = free_name(docs, "_score")
+    return toxicity_scores(docs, model, score).where(F.col(score) < MOST_TOXIC).drop(score)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents at least as likely good as ``LEAST_QUALITY``, as learned from the labels."""
     model = fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_scores(docs, model, "_score").where(F.col("_score") >= LEAST_QUALITY).select(docs.columns)
+    score = free_name(docs, "_score")
+    return quality_scores(docs, model, score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
