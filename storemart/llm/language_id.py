@@ -207,10 +207,11 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     counts = usable.groupBy("lang").count().collect()
     if not counts:
         return LanguageModel([])
+    # One row for each language, so the broadcast stays small however many texts there are.
     shares = docs.sparkSession.createDataFrame(
         [(row["lang"], min(1.0, 2 * TEXTS_PER_LANGUAGE / row["count"])) for row in counts], "lang string, share double")
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    chosen = usable.join(shares, "lang").where(place < F.col("share")).select("text", "lang", place.alias("place"))
+    chosen = usable.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang", place.alias("place"))
     sample = chosen.distinct().toPandas().sort_values(["place", "text", "lang"]).groupby("lang").head(TEXTS_PER_LANGUAGE)
     return LanguageModel(sorted(row["lang"] for row in counts)).fit(list(sample["text"]), list(sample["lang"]))
 
