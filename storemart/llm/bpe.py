@@ -70,12 +70,12 @@ def _plain_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def text_ids(text: str, path: str) -> list[int]:
-    """The token ids of a text that is encoded as a whole."""
+def text_ids(text: str, path: str) -> np.ndarray:
+    """The token ids (uint32) of a text that is encoded as a whole."""
     try:
-        return load_encoding(path).encode(text, allowed_special="all")
+        return load_encoding(path).encode_to_numpy(text, allowed_special="all")
     except ValueError:  # a run of white space too long for the split pattern to go back over
-        return _plain_tokenizer(path).encode(text, add_special_tokens=False).ids
+        return np.array(_plain_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def content_chunks(text: str | bytes) -> list:
@@ -107,7 +107,7 @@ class ChunkEncoder:
         self.known: dict[str, tuple[str, np.ndarray | None, str]] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(text_ids(text, self.path), np.uint32)
+        return text_ids(text, self.path)
 
     def _parts(self, chunk: str) -> tuple[str, np.ndarray | None, str]:
         """Open start, ids between the outermost certain boundaries, open end."""

@@ -68,7 +68,7 @@ def encoded_pieces(docs: DataFrame, tokenizer: str | None) -> DataFrame:
             for at in range(0, len(batch), ENCODED_AT_ONCE):
                 part, rows = batch.iloc[at:at + ENCODED_AT_ONCE], []
                 for doc_id, text in zip(part["doc_id"].astype("Int64"), part["text"]):
-                    ids, start = np.array([*text_ids(text or "", path), END_OF_DOCUMENT], "<u4"), 0
+                    ids, start = np.append(text_ids(text or "", path), END_OF_DOCUMENT).astype("<u4"), 0
                     for piece, length in enumerate(cut_lengths(len(ids))):
                         own = ids[start:start + length].tobytes()
                         rows.append((doc_id, piece, start, length, own, crc32(own), task, numbers[length]))

@@ -161,7 +161,7 @@ def _encoded(tokenizer: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterat
             for at in range(0, len(batch), ENCODED_AT_ONCE):
                 part, rows = batch.iloc[at:at + ENCODED_AT_ONCE], []
                 for doc_id, text in zip(part["doc_id"].astype("Int64"), part["text"]):
-                    ids = np.array([*text_ids(text or "", path), END_OF_DOCUMENT], "<u4")
+                    ids = np.append(text_ids(text or "", path), END_OF_DOCUMENT).astype("<u4")
                     for start in range(0, len(ids), WINDOW):
                         own = ids[start:start + WINDOW]
                         rows.append((doc_id, start, len(own), own.tobytes(), len(ids), sequence, 0))
