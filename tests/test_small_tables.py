@@ -211,11 +211,10 @@ def test_ingest_fails_on_a_type_mismatch(spark, small_shop):
 
 
 def test_refresh_stores_every_mart_and_repeats_exactly(spark, small_shop):
-    import os
-
     from storemart.plans.models import MART_NAMES
-    from storemart.plans.refresh import refresh_marts
+    from storemart.plans.refresh import Releases, refresh_marts
     from storemart.session import new_work_dir
+    from storemart.sources.sinks import read_table
 
     first, second = new_work_dir(spark, "warehouse"), new_work_dir(spark, "warehouse")
     counts = {r.mart: r.row_count for r in
@@ -224,9 +223,8 @@ def test_refresh_stores_every_mart_and_repeats_exactly(spark, small_shop):
     assert list(counts) == list(MART_NAMES)
     assert counts["dim_dates"] == counts["fct_daily_sales"] == 365
     for mart in MART_NAMES:
-        a = spark.read.parquet(os.path.join(first, mart))
-        b = spark.read.parquet(os.path.join(second, mart))
+        a, b = (Releases(spark, warehouse).read()[mart] for warehouse in (first, second))
         assert a.count() == counts[mart]
         assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect())), mart
-    report = spark.read.parquet(os.path.join(first, "quality_report"))
+    report = read_table(spark, f"{first}/quality_report")
     assert report.count() == 103 and report.where("status = 'fail'").count() > 0
