@@ -3,28 +3,31 @@ connected components of links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemart.session import stash
 
 
 def block_pairs(rows: DataFrame, group: str, item: str, payload: list[str],
-                block_rows: int) -> DataFrame:
+                block_rows: int, size: Column | None = None, block_size: int = 1) -> DataFrame:
     """Bring every two members of a group together without gathering the group.
 
     ``rows`` holds one row per (group, item).  A group of ``n`` members is cut
     into ``ceil(n / block_rows)`` blocks, and each pair of blocks becomes one
     row whose ``members`` array holds ``(block, item, *payload)`` structs, so
     no row holds more than about twice ``block_rows`` members however large
-    the group is.  ``low`` and ``high`` name the two blocks: where they are
+    the group is.  Where members differ much in ``size``, a group is cut into
+    more blocks, so that one holds about ``block_size`` in all.  ``low`` and ``high`` name the two blocks: where they are
     equal, all pairs inside are new; where they differ, the pairs across are.
     Groups of one member give no row.
     """
-    sizes = (rows.groupBy(group).agg(F.count("*").alias("_members"))
+    total = F.sum(F.lit(0) if size is None else size)
+    sizes = (rows.groupBy(group)
+             .agg(F.count("*").alias("_members"),
+                  F.ceil(F.greatest(F.count("*") / block_rows, total / block_size)).cast("int").alias("_blocks"))
              .where("_members > 1"))
     placed = (rows.join(sizes, group)
-              .withColumn("_blocks", F.ceil(F.col("_members") / block_rows).cast("int"))
               .withColumn("block", F.pmod(F.xxhash64(F.col(item), F.lit(7)), F.col("_blocks")).cast("int"))
               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
     return (placed.groupBy(group, F.least("block", "_other").alias("low"),

@@ -6,7 +6,9 @@
    compared by odd sketches: parity bitmaps of the samples, whose XOR
    population count estimates high similarities precisely from 64 bytes.
 3. Classes joined by estimates clearly below the threshold upwards form coarse
-   groups.  Inside these, links are confirmed on the full shingle sets.
+   groups.  Inside these, links are confirmed on the full shingle sets, but only
+   for pairs whose sketches are near: pages of one template may form a large
+   group in which few pairs are.
 
 Groups of any size are met block by block, so no task holds a whole group and
 no pair is written out: tasks return at most one link per member.
@@ -32,6 +34,7 @@ SKETCH_BITS = 512
 # pairs 0.8 alike, 311 were estimated below 0.64 and none below 0.56.
 MARGIN = 0.26
 SKETCH_BLOCK, SET_BLOCK = 512, 256
+SET_BLOCK_BYTES = 16 << 20  # sets of very long texts fill a block before its number of rows does
 
 _SAMPLERS = np.random.default_rng(7).integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint16)
@@ -98,8 +101,8 @@ def _join_members(parent: np.ndarray, i: int, partners: np.ndarray) -> None:
 def _block_links(similar) -> object:
     """Links of each block pair as (member, smallest member joined with it).
 
-    ``similar(members)`` returns a function that gives, for one position, the
-    mask of the members linked with it.
+    ``similar(members)`` returns a function that gives, for one position and
+    an array of others, those of the others that are linked with it.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,7 +117,7 @@ def _block_links(similar) -> object:
                         if (parent == parent[0]).all():
                             break
                         continue
-                    _join_members(parent, i, np.flatnonzero(linked_with(i) & apart))
+                    _join_members(parent, i, linked_with(i, np.flatnonzero(apart)))
                 moved = np.flatnonzero(parent != np.arange(len(ids)))
                 a.append(ids[parent[moved]])
                 b.append(ids[moved])
@@ -127,26 +130,38 @@ def _block_links(similar) -> object:
 def _by_sketch(least: float):
     def similar(members: list):
         bits = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint64).reshape(len(members), -1)
-        return lambda i: sketch_similarity(
-            _ONES[(bits ^ bits[i]).view(np.uint8)].sum(axis=1)) >= least
+
+        def linked_with(i: int, others: np.ndarray) -> np.ndarray:
+            differing = _ONES[(bits[others] ^ bits[i]).view(np.uint8)].sum(axis=1)
+            return others[sketch_similarity(differing) >= least]
+
+        return linked_with
 
     return similar
 
 
 def _by_sets(percent: int):
+    near = _by_sketch(percent / 100 - MARGIN)
+
     def similar(members: list):
+        near_to = near(members)
         sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
         sizes = np.array([len(s) for s in sets])
-        starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+        starts = np.cumsum(sizes) - sizes
         known, codes = np.unique(np.concatenate(sets), return_inverse=True)
         mark = np.zeros(len(known), np.int32)
 
-        def linked_with(i: int) -> np.ndarray:
+        def linked_with(i: int, others: np.ndarray) -> np.ndarray:
+            others = near_to(i, others)
+            if not len(others):
+                return others
             own = codes[starts[i]:starts[i] + sizes[i]]
             mark[own] = 1
-            common = np.add.reduceat(mark[codes], starts)
+            begins = np.cumsum(sizes[others]) - sizes[others]
+            places = np.repeat(starts[others] - begins, sizes[others]) + np.arange(sizes[others].sum())
+            common = np.add.reduceat(mark[codes[places]], begins)
             mark[own] = 0
-            return 100 * common >= percent * (sizes + sizes[i] - common)
+            return others[100 * common >= percent * (sizes[others] + sizes[i] - common)]
 
         return linked_with
 
@@ -186,12 +201,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            sets = [shingle_set(text, width) for text in batch["text"]]
             yield pd.DataFrame({"rep": batch["doc_id"], "coarse_group": batch["coarse_group"],
-                                "shingles": [shingle_set(t, width).tobytes() for t in batch["text"]]})
+                                "sketch": [odd_sketch(minhash(own)).tobytes() for own in sets],
+                                "shingles": [own.tobytes() for own in sets]})
 
-    sets = stash(texts.mapInPandas(full_sets, "rep long, coarse_group long, shingles binary")
+    sets = stash(texts.mapInPandas(full_sets, "rep long, coarse_group long, sketch binary, shingles binary")
                  .where(F.length("shingles") > 0), "sets")
-    confirmed = (block_pairs(sets, "coarse_group", "rep", ["shingles"], SET_BLOCK).select("members")
+    confirmed = (block_pairs(sets, "coarse_group", "rep", ["sketch", "shingles"], SET_BLOCK,
+                             F.length("shingles"), SET_BLOCK_BYTES).select("members")
                  .mapInPandas(_block_links(_by_sets(percent)), "a long, b long"))
     # A doc_id with several texts ties the classes of these texts together.
     copies = signed.where("n_shingles > 0").join(classes.select(*same, "rep"), same)
