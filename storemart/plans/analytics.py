@@ -548,7 +548,7 @@ def order_status_event_mismatch(m) -> DataFrame:
 
 def review_verification_audit(m) -> DataFrame:
     """Reviews whose verified-purchase flag disagrees with the order history."""
-    first = first_purchases(m.stg_order_items, m.stg_orders)
+    first = first_purchases(m.stg_order_items, m.stg_orders, m.stg_reviews)
     has = F.coalesce(F.col("first_purchase_date") <= F.to_date("reviewed_at"), F.lit(False))
     flag = F.col("is_verified_purchase")
     return (m.stg_reviews.where(flag.isNotNull())

@@ -264,11 +264,18 @@ def dim_products(products: DataFrame, categories: DataFrame, suppliers: DataFram
             ))
 
 
-def first_purchases(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+def first_purchases(order_items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Earliest order date per (customer, product) over lines of existing
-    orders of any status."""
+    orders of any status, for the pairs that have a review.
+
+    Reviews are few beside order lines, so lines of other pairs leave before
+    the aggregation, and orders of customers without a review before the join.
+    """
+    reviewed = reviews.select("customer_id", "product_id")
     return (order_items.select("order_id", "product_id")
-            .join(orders.select("order_id", "customer_id", "order_date"), "order_id")
+            .join(orders.select("order_id", "customer_id", "order_date")
+                  .join(reviewed.select("customer_id"), "customer_id", "left_semi"), "order_id")
+            .join(reviewed, ["customer_id", "product_id"], "left_semi")
             .groupBy("customer_id", "product_id")
             .agg(F.min("order_date").alias("first_purchase_date")))
 
@@ -282,7 +289,7 @@ def fct_reviews(reviews: DataFrame, products: DataFrame, categories: DataFrame,
     cats = categories.select(
         F.col("category_id").alias("c_id"), F.col("category_name").alias("product_category"))
     cust = customers.select("customer_id", F.col("full_name").alias("customer_name"))
-    first = first_purchases(order_items, orders)
+    first = first_purchases(order_items, orders, reviews)
     return (reviews.join(prod, "product_id", "left")
             .join(cats, F.col("p_cat") == F.col("c_id"), "left")
             .join(cust, "customer_id", "left")
