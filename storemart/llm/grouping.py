@@ -39,18 +39,25 @@ def block_pairs(rows: DataFrame, group: str, item: str, payload: list[str],
 def components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from every linked id: columns ``node``, ``label``.
 
-    ``links`` has two bigint columns ``a`` and ``b``.  Each round maps every
-    id to its smallest neighbour and contracts the links, so the graph shrinks
-    by a constant factor and only distributed joins and minima run; rounds are
-    stored, which keeps plans short and survives lost executors.
+    ``links`` has two bigint columns ``a`` and ``b``.  Each round maps every id
+    to the first of itself and its neighbours and contracts the links.  What
+    comes first is the smallest id in one round, which settles stars at once,
+    and in the next the smallest hash, which shortens chains by a constant
+    factor also where ids ascend along them.  So few rounds suffice for links of
+    any shape.  Only distributed joins and minima run; rounds are stored, which
+    keeps plans short and survives lost executors.
     """
     edges = stash(links.where("a <> b").select(F.least("a", "b").alias("a"),
                                                F.greatest("a", "b").alias("b")).distinct(), "links")
     maps: list[DataFrame] = []
     while not edges.isEmpty():
+        def place(name: str, turn: int = len(maps)) -> Column:
+            return F.xxhash64(name, F.lit(turn)) if turn % 2 else F.col(name)
+
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = stash(both.groupBy("a").agg(F.min("b").alias("_near")).select(
-            F.col("a").alias("node"), F.least("a", "_near").alias("label")), "nearest")
+        first = both.groupBy("a").agg(F.min_by("b", place("b")).alias("_near"), F.min(place("b")).alias("_place"))
+        nearest = stash(first.select(F.col("a").alias("node"), F.when(F.col("_place") < place("a"), F.col("_near"))
+                                     .otherwise(F.col("a")).alias("label")), "nearest")
         maps.append(nearest)
         left = nearest.select(F.col("node").alias("a"), F.col("label").alias("_a"))
         right = nearest.select(F.col("node").alias("b"), F.col("label").alias("_b"))
@@ -59,9 +66,12 @@ def components(links: DataFrame) -> DataFrame:
                       .distinct(), "links")
     if not maps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    final = maps.pop()
+    rounds, final = len(maps), maps.pop()
     while maps:
         later = final.select(F.col("node").alias("label"), F.col("label").alias("_final"))
         final = maps.pop().join(later, "label", "left").select(
             "node", F.coalesce("_final", "label").alias("label"))
-    return final
+    if rounds == 1:
+        return final
+    smallest = final.groupBy("label").agg(F.min("node").alias("_smallest"))
+    return final.join(smallest, "label").select("node", F.col("_smallest").alias("label"))

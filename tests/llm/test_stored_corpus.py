@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from storemart.llm import (bpe, language_id, near_duplicates, packing, quality, secret_scan, toxicity, url_filters,
-                           vector_duplicates, vector_search)
+from storemart.llm import (bpe, grouping, language_id, near_duplicates, packing, quality, secret_scan, toxicity,
+                           url_filters, vector_duplicates, vector_search)
 
 NAN = float("nan")
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -213,3 +213,16 @@ def test_pages_of_one_template_stay_apart(spark):
     label = classes_of(sorted(sets), lambda i, j: 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]))
     found = by_id(near_duplicates.near_duplicates(docs))
     assert {i: r["component_id"] for i, r in found.items()} == label and len(set(label.values())) > 100
+
+
+def test_components_of_chains_and_stars_take_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(grouping, "stash", lambda df, name, stash=grouping.stash: stored.append(name) or stash(df, name))
+    star = spark.range(1, 500).selectExpr("0L as a", "id as b")
+    assert {tuple(r) for r in grouping.components(star).collect()} == {(i, 0) for i in range(500)}
+    assert stored.count("nearest") == 1
+    chain = spark.range(1000, 3000).selectExpr("id as a", "id + 1 as b")
+    pairs = spark.range(5000, 5100).selectExpr("id + 100 as a", "id as b")
+    found = {tuple(r) for r in grouping.components(chain.union(pairs)).collect()}
+    assert found == {(i, 1000) for i in range(1000, 3001)} | {(i, 5000 + i % 100) for i in range(5000, 5200)}
+    assert stored.count("nearest") < 25
