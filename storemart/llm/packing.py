@@ -32,7 +32,8 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 ENCODED_AT_ONCE = 512
 SHARD_DOCUMENTS = 2048
-RANGE_DOCUMENTS = 4 * SHARD_DOCUMENTS  # related texts that stay in one task at least
+RANGE_DOCUMENTS = 4 * SHARD_DOCUMENTS  # related texts that one task packs
+MOST_RANGES = 10_000                   # tasks; beyond them, each packs more texts, still shard by shard
 BORDER_SAMPLE = 64                     # texts per range that decide where it ends
 TELLING_TERMS = 8
 K1, B = 1.2, 0.75
@@ -248,12 +249,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         yield finished()
 
     # Borders come from a sample of rows.  Spark's own range partitioning would describe all texts for it.
-    ranges = min(-(-texts // RANGE_DOCUMENTS), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = min(-(-texts // RANGE_DOCUMENTS), MOST_RANGES)
     chosen = F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(1, texts // (BORDER_SAMPLE * ranges)))) == 0
     sample = sorted(bytes(row[0]) for row in rest.where(chosen).select(themed([]).getField("theme")).collect())
     borders = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
     related = (rest.select("doc_id", "start", "ids", "doc_tokens", themed(borders).alias("_placed"))
-               .repartition("_placed.range").sortWithinPartitions("_placed.theme").drop("_placed"))
+               .select("*", "_placed.*").drop("_placed")
+               .repartitionById(ranges, "range").sortWithinPartitions("theme").drop("theme", "range"))
     return whole.unionByName(related.mapInPandas(run, PIECE))
 
 
