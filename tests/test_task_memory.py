@@ -35,3 +35,7 @@ def test_products_that_share_an_id_keep_their_own_names(spark, small_shop):
     rows = found.select("product_id", "product_name", "category_name", "total_orders", "total_units_sold").collect()
     assert {tuple(r) for r in rows} == {(7, "a", None, 1, 4), (7, None, "a", 1, 2), (7, "a", "", 1, 2),
                                         (None, None, None, 1, 2)} and len(rows) == 4
+
+
+def test_product_performance_counts_orders_in_slices(spark, small_shop):
+    assert sliced(jobs.int_product_performance(spark, small_shop))
