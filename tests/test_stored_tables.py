@@ -9,7 +9,7 @@ from storemart.operators.incremental import delete_insert, replace_table
 from storemart.session import new_work_dir
 from storemart.sources.commits import CommitConflict, CommitLog
 from storemart.sources.sinks import read_table, write_table
-from storemart.sources.tables import StoredTable
+from storemart.sources.tables import StoredTable, with_bucket
 
 
 class Stopped(Exception):
@@ -70,3 +70,14 @@ def test_two_writers_of_one_version_conflict(spark):
     with pytest.raises(CommitConflict):
         log.append({"n": 2}, None)
     assert log.numbers() == [1] and log.read(1) == {"n": "é"}
+
+
+def test_tasks_write_their_own_compressed_files_to_a_bucket(spark):
+    """Rows are stored where they are, without another shuffle that gathers a bucket in one task."""
+    target = new_work_dir(spark, "table")
+    rows = spark.range(400).repartition(4)
+    StoredTable(spark, target).replace_buckets(with_bucket(rows, "id", 1000))
+    stored = StoredTable(spark, target).read()
+    files = stored.inputFiles()
+    assert len(files) == 4 and all(name.endswith(".zstd.parquet") for name in files)
+    assert stored.count() == stored.select("id").distinct().count() == 400
