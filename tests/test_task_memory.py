@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from storemart import jobs
+from storemart.plans.checks import suite_tables
 from storemart.plans.intermediate import int_product_performance
 
 
@@ -39,3 +40,8 @@ def test_products_that_share_an_id_keep_their_own_names(spark, small_shop):
 
 def test_product_performance_counts_orders_in_slices(spark, small_shop):
     assert sliced(jobs.int_product_performance(spark, small_shop))
+
+
+def test_quality_suite_reads_products_whose_orders_were_counted_in_slices(spark, small_shop):
+    m = jobs.models(spark, small_shop)
+    assert sliced(suite_tables(m.raw, m)["dim_products"])
