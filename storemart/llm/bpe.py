@@ -25,8 +25,9 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# How byte-level BPE splits a text before merging.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before merging.  Words stand first, as most pieces are
+# words; contractions start with another character, so they only have to precede punctuation.
+PIECES = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A single space between two other characters always starts a piece.
 CERTAIN = re.compile(r"(?<=\S) (?=\S)")
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Callable, Iterator
+from itertools import chain
 from struct import pack
 
 import numpy as np
@@ -36,6 +37,7 @@ RANGE_DOCUMENTS = 4 * SHARD_DOCUMENTS  # related texts that one task packs
 MOST_RANGES = 10_000                   # tasks; beyond them, each packs more texts, still shard by shard
 BORDER_SAMPLE = 64                     # texts per range that decide where it ends
 TELLING_TERMS = 8
+SORTED_FIRST = 16                      # neighbours of a seed that are sorted before the others
 K1, B = 1.2, 0.75
 SHARED_SEQUENCES = 1 << 62  # first number of the sequences that several documents fill
 
@@ -43,9 +45,22 @@ PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequ
 COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
+def counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ids and how often each occurs; quicker on short texts than ``np.unique``."""
+    ids = np.sort(ids)
+    first = np.empty(len(ids), bool)
+    first[:1] = True
+    np.not_equal(ids[1:], ids[:-1], out=first[1:])
+    starts = np.flatnonzero(first)
+    counts = np.empty_like(starts)
+    np.subtract(starts[1:], starts[:-1], out=counts[:-1])
+    counts[-1:] = len(ids) - starts[-1:]
+    return ids[starts], counts
+
+
 def distinct(ids: np.ndarray) -> np.ndarray:
-    """The sorted distinct ids; with counts, numpy sorts, which is twice as fast here as its hash table."""
-    return np.unique(ids, return_counts=True)[0]
+    """The sorted distinct ids."""
+    return counted(ids)[0]
 
 
 class Corpus:
@@ -54,6 +69,8 @@ class Corpus:
     def __init__(self, texts: int, mean_length: float, found_in: np.ndarray) -> None:
         self.mean_length, self.found_in = mean_length, found_in
         self.rarity = np.log((texts - found_in + 0.5) / (found_in + 0.5))
+        self.telling = self.rarity > 0
+        self.shared = self.telling & (found_in > 1)
 
     def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         norm = K1 * (1 - B + B * lengths / self.mean_length)
@@ -61,8 +78,8 @@ class Corpus:
 
     def telling_terms(self, ids: np.ndarray) -> np.ndarray:
         """The terms of greatest weight among those that other texts hold too."""
-        terms, counts = np.unique(ids, return_counts=True)
-        shared = (self.found_in[terms] > 1) & (self.rarity[terms] > 0)
+        terms, counts = counted(ids)
+        shared = self.shared[terms]
         terms, counts = terms[shared], counts[shared]
         return terms[np.argsort(-self.weights(terms, counts, len(ids)), kind="stable")[:TELLING_TERMS]]
 
@@ -75,25 +92,46 @@ class LexicalIndex:
         lengths = np.array([len(t) for t in texts])
         terms, owners, counts = [], [], []
         for i, text in enumerate(texts):
-            own, count = np.unique(text, return_counts=True)
-            telling = corpus.rarity[own] > 0
+            own, count = counted(text)
+            telling = corpus.telling[own]
             terms.append(own[telling])
             counts.append(count[telling])
             owners.append(np.full(len(terms[-1]), i))
+        self.terms = terms
         term, self.owner, count = map(np.concatenate, (terms, owners, counts))
         order = np.argsort(term, kind="stable")
         term, self.owner, count = term[order], self.owner[order], count[order]
         self.ends = np.cumsum(np.bincount(term, minlength=len(corpus.rarity)))
         self.starts = np.append(0, self.ends[:-1])
         self.weight = corpus.weights(term, count, lengths[self.owner])
+        self.steps = np.arange(len(term))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """How well each document matches the seed."""
+        own = self.terms[seed]
+        ends = self.ends[own]
+        sizes = ends - self.starts[own]
+        upto = np.cumsum(sizes)
+        places = np.repeat(ends - upto, sizes)
+        places += self.steps[:len(places)]
+        return np.bincount(self.owner[places], self.weight[places], len(self.texts))
 
     def neighbours(self, seed: int) -> np.ndarray:
         """All documents, best match of the seed first."""
-        own = distinct(self.texts[seed])
-        sizes = self.ends[own] - self.starts[own]
-        places = np.repeat(self.ends[own] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        scores = np.bincount(self.owner[places], self.weight[places], len(self.texts))
-        return np.argsort(-scores, kind="stable")
+        return np.argsort(-self.scores(seed), kind="stable")
+
+    def best_first(self, seed: int, among: np.ndarray) -> Iterator[int]:
+        """The documents ``among`` these (ascending), best match of the seed first.
+
+        Few of them fill a window, so the best are sorted on their own, and the others
+        only when they are asked for.
+        """
+        against = -self.scores(seed)[among]
+        if len(among) > SORTED_FIRST:
+            best = against <= np.partition(against, SORTED_FIRST)[SORTED_FIRST]
+            yield from among[best][np.argsort(against[best], kind="stable")].tolist()
+            among, against = among[~best], against[~best]
+        yield from among[np.argsort(against, kind="stable")].tolist()
 
 
 class Packer:
@@ -135,8 +173,8 @@ class Packer:
             if used[seed] == sizes[seed]:
                 seed += 1
                 continue
-            order = index.neighbours(seed)
-            for i in (seed, *order[(used[order] < sizes[order]) & (order != seed)].tolist()):
+            unused = np.flatnonzero(used < sizes)
+            for i in chain((seed,), index.best_first(seed, unused[unused != seed])):
                 doc_id, start, ids, total = rest[i]
                 own = ids[used[i]:used[i] + WINDOW - self.filled]
                 at, used[i] = start + int(used[i]), used[i] + len(own)
