@@ -7,7 +7,8 @@ import re
 from pyspark.sql import functions as F
 
 from storemart import jobs
-from storemart.plans.checks import suite_tables
+from storemart.operators.keysets import repeated_keys
+from storemart.plans.checks import DataTest, run_suite, suite_tables
 from storemart.plans.intermediate import int_product_performance
 
 
@@ -45,3 +46,19 @@ def test_product_performance_counts_orders_in_slices(spark, small_shop):
 def test_quality_suite_reads_products_whose_orders_were_counted_in_slices(spark, small_shop):
     m = jobs.models(spark, small_shop)
     assert sliced(suite_tables(m.raw, m)["dim_products"])
+
+
+def test_unique_keys_are_not_held_one_by_one(spark):
+    keys = spark.range(1000)
+    suite = run_suite({"t": keys}, (DataTest("t", "id", "unique"),))
+    assert [tuple(r) for r in suite.collect()] == [("t", "id", "unique", 0, "pass")]
+    assert "keys=[id#" not in suite._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_keys_are_counted_for_each_column(spark):
+    first = spark.createDataFrame([(i,) for i in (-1, -1, -65, 0, 63, 64, 64, 64, None, None, 1 << 62)], "a long")
+    second = spark.createDataFrame([(i,) for i in (-1, 0, 63, 64, 5, 5)], "b int")
+    unique = spark.range(200)
+    found = repeated_keys([(first, "a"), (unique, "id"), (second, "b")]).collect()
+    assert sorted(tuple(r) for r in found) == [(0, -1, 2), (0, 64, 3), (2, 5, 2)]
+    assert repeated_keys([(unique, "id")]).collect() == []
