@@ -62,3 +62,15 @@ def test_repeated_keys_are_counted_for_each_column(spark):
     found = repeated_keys([(first, "a"), (unique, "id"), (second, "b")]).collect()
     assert sorted(tuple(r) for r in found) == [(0, -1, 2), (0, 64, 3), (2, 5, 2)]
     assert repeated_keys([(unique, "id")]).collect() == []
+
+
+def test_review_texts_are_shuffled_once(spark, small_shop):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as with large tables
+    try:
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = jobs.fct_reviews(spark, small_shop)._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) > 1 and sum("review_body" in columns for columns in shuffled) == 1
