@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from storemart.operators.incremental import delete_insert, replace_table
 from storemart.session import new_work_dir
+from storemart.plans.checks import suite_tables
+from storemart.plans.models import MART_NAMES, ShopModels
+from storemart.sources import tables
 from storemart.sources.commits import CommitConflict, CommitLog
+from storemart.sources.raw import RawTables
 from storemart.sources.sinks import read_table, write_table
 from storemart.sources.tables import StoredTable, with_bucket
 
@@ -64,6 +68,27 @@ def test_a_load_stopped_before_its_commit_is_repeated_whole(spark, monkeypatch):
     assert read_table(spark, target).where("value = 'new'").count() == 30
 
 
+def test_loads_of_new_keys_leave_stored_files_until_there_are_many(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BUCKET_WRITES", 3)
+    target = new_work_dir(spark, "table")
+    replace_table(spark.range(10), target, "id", bucket_size=100)
+    files = [set(read_table(spark, target).inputFiles())]
+    for start in (10, 20, 30):
+        delete_insert(spark, target, spark.range(start, start + 10), "id", bucket_size=100)
+        files.append(set(read_table(spark, target).inputFiles()))
+        assert _numbers(spark, target) == list(range(start + 10))
+    assert files[0] < files[1] < files[2]
+    assert len(files[3]) == 1 and files[3].isdisjoint(files[2])
+
+
+def test_the_suite_builds_no_mart_that_is_stored(spark, small_shop):
+    models = ShopModels(spark, RawTables(spark, small_shop), seeds_location=small_shop)
+    stored = {name: spark.range(1) for name in MART_NAMES}
+    read = suite_tables(models.raw, models, stored)
+    assert all(read[name] is mart for name, mart in stored.items())
+    assert not set(MART_NAMES) & set(vars(models)) and "stg_orders" in read
+
+
 def test_two_writers_of_one_version_conflict(spark):
     log = CommitLog(spark, new_work_dir(spark, "log"))
     assert log.latest() is None and log.append({"n": "é"}, None) == 1
